@@ -23,13 +23,26 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder (or file) of stored feed Parquet as a stream; new files are picked up as they land."""
+    """A folder (or one file) of stored feed Parquet as a stream; new files are picked up as they land.
+
+    A single file is read by watching its folder for that file name only.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def read_topic_stream(spark: SparkSession, topic: str, starting_offsets: str = "earliest",
                       options: dict[str, str] | None = None) -> DataFrame:
     """A topic read with the Kafka source, as feed records.
