@@ -111,3 +111,90 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct column layouts per source table."""
     return reports.schema_drift(common.feed(spark, tables_dir))
+
+
+# Reference queries (DuckDB) over the stored tables, for checking the jobs above.
+REJECTED_MESSAGES_SQL = r"""
+WITH rec AS (
+    SELECT DISTINCT ON (kafka_partition, msg_offset) kafka_partition, msg_offset, value FROM change_messages
+),
+c AS (
+    SELECT *, CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT' AS is_obj FROM rec
+),
+d AS (
+    SELECT *,
+        CASE WHEN is_obj THEN json_type(value, '$.isDdl') END AS ddl_t,
+        CASE WHEN is_obj THEN value->>'$.isDdl' END AS ddl_v,
+        CASE WHEN is_obj THEN json_type(value, '$.data') END AS data_t,
+        CASE WHEN is_obj THEN json_type(value, '$.es') END AS es_t,
+        CASE WHEN is_obj THEN value->>'$.es' END AS es_v
+    FROM c
+),
+r AS (
+    SELECT kafka_partition, msg_offset, value,
+        CASE
+            WHEN NOT coalesce(is_obj, false) THEN 'not_json'
+            WHEN ddl_t IS NULL THEN 'no_isddl'
+            WHEN ddl_t = 'NULL' OR ddl_v <> 'false' THEN NULL
+            WHEN NOT (data_t = 'ARRAY' AND json_array_length(value, '$.data') > 0
+                      AND NOT list_bool_or(list_transform(json_extract(value, '$.data[*]'),
+                                                          lambda x: json_type(x) <> 'OBJECT'))) THEN 'bad_data'
+            WHEN NOT (es_t IS NULL OR es_t = 'NULL' OR es_t IN ('BIGINT', 'UBIGINT')
+                      OR (es_t = 'VARCHAR' AND regexp_full_match(es_v, '-?[0-9]+'))) THEN 'bad_es'
+        END AS reason
+    FROM d
+)
+SELECT kafka_partition, msg_offset, value, reason FROM r WHERE reason IS NOT NULL
+"""
+
+DROP_DDL_SQL = common.FEED_CTES + r"""
+SELECT kafka_partition, msg_offset, table_name FROM cls2 WHERE ddl_pass
+"""
+
+DDL_MESSAGES_SQL = common.FEED_CTES + r"""
+SELECT kafka_partition, msg_offset, table_name, database, type, sql, es_v AS es
+FROM cls2 WHERE ddl_t IS NOT NULL AND NOT ddl_pass
+"""
+
+DECODE_ENVELOPES_SQL = common.FEED_CTES + r"""
+SELECT kafka_partition, msg_offset, ddl_v AS is_ddl, es_v AS es, type, table_name, database,
+    CASE WHEN data_t = 'ARRAY' THEN CAST(json_array_length(j, '$.data') AS INTEGER) END AS images
+FROM cls2
+"""
+
+ENCODE_CHANGE_LINES_SQL = common.FEED_CTES + r"""
+SELECT kafka_partition, msg_offset, pos, line FROM lined
+"""
+
+DELIMITED_FIELD_SQL = common.FEED_CTES + r"""
+SELECT kafka_partition, msg_offset, pos,
+    string_split(line, '|')[1] AS es_field, string_split(line, '|')[3] AS table_field
+FROM lined
+"""
+
+EVENT_DAY_BUCKET_SQL = common.FEED_CTES + r"""
+SELECT kafka_partition, msg_offset,
+    CASE WHEN es_ms BETWEEN -62135596800000 AND 253402300799999
+         THEN strftime(epoch_ms(es_ms), '%Y%m%d') ELSE '111' END AS day_utc,
+    CASE WHEN es_ms BETWEEN -62135596800000 AND 253402300799999
+         THEN strftime(timezone('Asia/Shanghai', epoch_ms(es_ms)::TIMESTAMPTZ), '%Y%m%d') ELSE '111' END
+         AS day_shanghai
+FROM kept
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = common.FEED_CTES + r"""
+SELECT table_name, array_to_string(json_keys(image), ',') AS layout, count(*) AS images,
+    min(msg_offset) AS first_offset
+FROM img WHERE table_name IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DUPLICATE_DELIVERIES_SQL = r"""
+WITH rec AS (
+    SELECT DISTINCT ON (kafka_partition, msg_offset) kafka_partition, msg_offset, value
+    FROM change_messages WHERE value IS NOT NULL
+)
+SELECT arg_min(kafka_partition, (kafka_partition, msg_offset)) AS kafka_partition,
+    arg_min(msg_offset, (kafka_partition, msg_offset)) AS first_offset, count(*) AS copies
+FROM rec GROUP BY value HAVING count(*) > 1
+"""

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import documents as docs
 from ledgerline.plans import common
 from ledgerline.plans.tables import live_states
+from ledgerline.plans.tables import LIVE_CTES
+from ledgerline.schemas import PATENT_COLUMNS as _PC
+from ledgerline.schemas import RELATION_COLUMNS as _RC
 
 
 def left_enrich_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +69,82 @@ def maintained_join_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The left join of live patents and live relations after the feed, computed in one batch."""
     p, r = live_states(spark, tables_dir)
     return docs.left_enrich_join(p, r)
+
+
+# Reference queries (DuckDB) over the stored tables, for checking the jobs above.
+_ORDER = "phase DESC, msg_offset DESC NULLS LAST, pos DESC NULLS LAST, source_table DESC, id DESC"
+
+
+def _documents_sql(p: str, r: str) -> str:
+    return f"""
+, bp AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY request_num_standard ORDER BY {_ORDER}) AS rn
+        FROM {p} WHERE request_num_standard IS NOT NULL) WHERE rn = 1
+),
+br AS (
+    SELECT request_num_standard, eid FROM (
+        SELECT *, row_number() OVER (PARTITION BY request_num_standard ORDER BY {_ORDER}) AS rn
+        FROM {r} WHERE request_num_standard IS NOT NULL) WHERE rn = 1
+)
+SELECT br.eid, {", ".join("bp." + c for c, _ in _PC)}
+FROM bp LEFT JOIN br ON bp.request_num_standard = br.request_num_standard
+"""
+
+
+PATENT_CURRENT_STATE_SQL = LIVE_CTES + f"""
+SELECT {", ".join(c for c, _ in _PC)}, source_table FROM plive
+"""
+
+RELATION_CURRENT_STATE_SQL = LIVE_CTES + f"""
+SELECT {", ".join(c for c, _ in _RC)}, source_table FROM rlive
+"""
+
+LEFT_ENRICH_JOIN_SQL = r"""
+SELECT p.source_table AS p_source_table, p.id AS p_id, p.request_num_standard,
+    r.source_table AS r_source_table, r.id AS r_id, r.eid
+FROM patent_snapshot p LEFT JOIN relation_snapshot r ON p.request_num_standard = r.request_num_standard
+"""
+
+SNAPSHOT_DOCUMENTS_SQL = r"""
+WITH ps AS (
+    SELECT *, 0 AS phase, CAST(NULL AS BIGINT) AS msg_offset, CAST(NULL AS INTEGER) AS pos FROM patent_snapshot
+),
+rs AS (
+    SELECT *, 0 AS phase, CAST(NULL AS BIGINT) AS msg_offset, CAST(NULL AS INTEGER) AS pos FROM relation_snapshot
+)""" + _documents_sql("ps", "rs")
+
+SEARCH_INDEX_SYNC_SQL = LIVE_CTES + _documents_sql("plive", "rlive")
+
+MAINTAINED_LEFT_JOIN_SQL = LIVE_CTES + r"""
+SELECT p.source_table AS p_source_table, p.id AS p_id, p.request_num_standard,
+    r.source_table AS r_source_table, r.id AS r_id, r.eid
+FROM plive p LEFT JOIN rlive r ON p.request_num_standard = r.request_num_standard
+"""
+
+ORPHAN_RELATIONS_SQL = LIVE_CTES + r"""
+SELECT r.source_table, r.id, r.request_num_standard, r.eid FROM rlive r
+WHERE r.request_num_standard IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM plive p WHERE p.request_num_standard = r.request_num_standard)
+"""
+
+CONFLICTING_DOCUMENT_KEYS_SQL = LIVE_CTES + f"""
+SELECT request_num_standard, count(*) AS rows,
+    arg_max(source_table, (phase, coalesce(msg_offset, -1), coalesce(pos, -1), source_table, id)) AS kept_source_table,
+    arg_max(id, (phase, coalesce(msg_offset, -1), coalesce(pos, -1), source_table, id)) AS kept_id
+FROM plive WHERE request_num_standard IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+DOCUMENT_KEY_REJECTS_SQL = LIVE_CTES + r"""
+SELECT source_table, id FROM plive WHERE request_num_standard IS NULL
+"""
+
+JOIN_FANOUT_SQL = LIVE_CTES + r"""
+, pc AS (SELECT request_num_standard, count(*) AS patents FROM plive
+         WHERE request_num_standard IS NOT NULL GROUP BY 1),
+rc AS (SELECT request_num_standard, count(*) AS relations FROM rlive
+       WHERE request_num_standard IS NOT NULL GROUP BY 1)
+SELECT pc.request_num_standard, pc.patents, coalesce(rc.relations, 0) AS relations,
+    pc.patents * greatest(coalesce(rc.relations, 0), 1) AS joined_rows
+FROM pc LEFT JOIN rc ON pc.request_num_standard = rc.request_num_standard
+"""

@@ -41,3 +41,47 @@ def archive_partition_counts(spark: SparkSession, tables_dir: str, zone: str = "
 def late_event_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines filed under an event day earlier than their arrival day."""
     return reports.late_placements(_facts(spark, tables_dir))
+
+
+# Reference queries (DuckDB) over the stored tables, for checking the jobs above.
+ARCHIVE_PARTITION_COUNTS_SQL = common.FEED_CTES + r"""
+SELECT route, partition_date, count(*) AS lines,
+    count(DISTINCT (kafka_partition, msg_offset)) AS messages
+FROM routed GROUP BY 1, 2
+"""
+
+ROUTE_BY_TABLE_SQL = common.FEED_CTES + r"""
+SELECT t.table_name, rule.rule_no, coalesce(r.destination, 'unknow') AS route
+FROM (SELECT DISTINCT table_name FROM kept WHERE table_name IS NOT NULL) t
+LEFT JOIN rule ON rule.table_name = t.table_name
+LEFT JOIN route_rules r ON r.rule_no = rule.rule_no
+"""
+
+UNMATCHED_ROUTE_SQL = common.FEED_CTES + r"""
+SELECT table_name, count(DISTINCT (kafka_partition, msg_offset)) AS messages, count(*) AS lines
+FROM routed WHERE rule_no IS NULL GROUP BY 1
+"""
+
+ROUTE_RULE_TRAFFIC_SQL = common.FEED_CTES + r"""
+, per AS (
+    SELECT rule_no, count(DISTINCT table_name) AS table_names, count(*) AS lines
+    FROM routed WHERE rule_no IS NOT NULL GROUP BY 1
+)
+SELECT r.rule_no, r.destination, coalesce(p.table_names, 0) AS table_names, coalesce(p.lines, 0) AS lines
+FROM route_rules r LEFT JOIN per p ON p.rule_no = r.rule_no
+"""
+
+TABLE_CHANGE_VOLUME_SQL = common.FEED_CTES + r"""
+SELECT route, type, partition_date, count(*) AS changes FROM routed GROUP BY 1, 2, 3
+"""
+
+LATE_EVENT_PLACEMENT_SQL = common.FEED_CTES + r"""
+SELECT route, partition_date, strftime(timezone('UTC', kafka_ts), '%Y%m%d') AS arrival_date, count(*) AS lines
+FROM routed
+WHERE partition_date <> '111' AND partition_date < strftime(timezone('UTC', kafka_ts), '%Y%m%d')
+GROUP BY 1, 2, 3
+"""
+
+CHANGE_ARCHIVE_SQL = common.FEED_CTES + r"""
+SELECT route, partition_date, line FROM routed
+"""

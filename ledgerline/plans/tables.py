@@ -100,3 +100,66 @@ def join_key_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.try_element_at(F.col("_old"), F.lit("request_num_standard")).alias("old_key"),
                     F.try_element_at(F.col("image"), F.lit("request_num_standard")).alias("new_key"),
                     "msg_offset", "pos"))
+
+
+# Reference queries (DuckDB) over the stored tables, for checking the jobs above.
+def _family_ctes(prefix: str, snapshot: str, pattern: str, columns) -> str:
+    typed = ", ".join(
+        (f"TRY_CAST(image->>'{c}' AS BIGINT) AS {c}" if t == "bigint" else f"image->>'{c}' AS {c}")
+        for c, t in columns)
+    names = ", ".join(c for c, _ in columns)
+    return f""",
+{prefix}chg AS (
+    SELECT table_name AS source_table, 1 AS phase, msg_offset, pos, type AS op, {typed}
+    FROM img WHERE regexp_full_match(table_name, '{pattern}')
+),
+{prefix}log AS (
+    SELECT source_table, 0 AS phase, CAST(NULL AS BIGINT) AS msg_offset, CAST(NULL AS INTEGER) AS pos,
+        'snapshot' AS op, {names}
+    FROM {snapshot}
+    UNION ALL
+    SELECT source_table, phase, msg_offset, pos, op, {names} FROM {prefix}chg WHERE id IS NOT NULL
+),
+{prefix}live AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY source_table, id
+            ORDER BY phase DESC, msg_offset DESC NULLS LAST, pos DESC NULLS LAST) AS rn
+        FROM {prefix}log)
+    WHERE rn = 1 AND op IS DISTINCT FROM 'DELETE'
+)"""
+
+
+LIVE_CTES = (common.FEED_CTES.rstrip()
+             + _family_ctes("p", "patent_snapshot", PATENT_TABLE_PATTERN, PATENT_COLUMNS)
+             + _family_ctes("r", "relation_snapshot", RELATION_TABLE_PATTERN, RELATION_COLUMNS) + "\n")
+
+
+
+def _cdc_sql() -> str:
+    rest = ", ".join(c for c, _ in PATENT_COLUMNS if c != "id")
+    return LIVE_CTES + f"""
+SELECT source_table, id, phase, msg_offset, pos, op, {rest} FROM plog
+"""
+
+
+CDC_TABLE_SOURCE_SQL = _cdc_sql()
+
+JOIN_KEY_MOVES_SQL = common.FEED_CTES + r"""
+, o AS (
+    SELECT *, (j->'old')->pos AS old_image FROM img
+    WHERE type = 'UPDATE'
+      AND (regexp_full_match(table_name, 't_patents_new_\d+')
+           OR regexp_full_match(table_name, 't_patents_relations_new_\d+'))
+)
+SELECT table_name AS source_table, TRY_CAST(image->>'id' AS BIGINT) AS id,
+    old_image->>'request_num_standard' AS old_key, image->>'request_num_standard' AS new_key, msg_offset, pos
+FROM o WHERE json_type(old_image, '$.request_num_standard') IS NOT NULL
+"""
+
+SHARDED_TABLE_SCAN_SQL = (
+    "SELECT CAST(split_part(source_table, '_', -1) AS INTEGER) AS shard, "
+    + ", ".join(column_names(PATENT_COLUMNS)) + ", source_table FROM patent_snapshot")
+
+UNION_SHARDS_SQL = (
+    "SELECT CAST(split_part(source_table, '_', -1) AS INTEGER) AS shard, "
+    + ", ".join(column_names(RELATION_COLUMNS)) + ", source_table FROM relation_snapshot")
