@@ -31,20 +31,26 @@ def typed_image_columns(image: Column, columns: list[tuple[str, str]]) -> list[C
     return out
 
 
-def feed_changes(images: DataFrame, table_pattern: str, columns: list[tuple[str, str]]) -> DataFrame:
+def feed_changes(images: DataFrame, table_pattern: str, columns: list[tuple[str, str]],
+                 distinct: bool = False) -> DataFrame:
     """Changelog rows (phase 1) from row images of tables whose name fully matches a pattern.
 
-    Images without an integer ``id`` are dropped.
+    Images without an integer ``id`` are dropped. ``distinct`` removes stored
+    copies of a record, after the filter so that only the family's changes
+    are shuffled.
     """
     rows = images.where(F.col("table_name").rlike(r"\A(?:" + table_pattern + r")\z")).select(
+        F.col("kafka_partition"),
         F.col("table_name").alias("source_table"),
         F.lit(1).alias("phase"),
         F.col("msg_offset"),
         F.col("pos").cast("int").alias("pos"),
         F.col("type").alias("op"),
         *typed_image_columns(F.col("image"), columns),
-    )
-    return rows.where(F.col("id").isNotNull())
+    ).where(F.col("id").isNotNull())
+    if distinct:
+        rows = rows.distinct()
+    return rows.drop("kafka_partition")
 
 
 def snapshot_changes(snapshot: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
@@ -57,9 +63,10 @@ def snapshot_changes(snapshot: DataFrame, columns: list[tuple[str, str]]) -> Dat
 
 
 def changelog(snapshot: DataFrame, images: DataFrame, table_pattern: str,
-              columns: list[tuple[str, str]]) -> DataFrame:
+              columns: list[tuple[str, str]], distinct: bool = False) -> DataFrame:
     """Snapshot rows first, then every feed change of the family, as one typed log."""
-    return snapshot_changes(snapshot, columns).unionByName(feed_changes(images, table_pattern, columns))
+    return snapshot_changes(snapshot, columns).unionByName(
+        feed_changes(images, table_pattern, columns, distinct))
 
 
 def version_struct() -> Column:

@@ -48,6 +48,11 @@ def rejected_messages(spark: SparkSession, tables_dir: str, strict: bool = False
     return rejects
 
 
+def archive_rejects_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined records per reason and table name, for daily triage of the rejects output."""
+    return reports.rejects_by_table(common.feed(spark, tables_dir).select("kafka_partition", "msg_offset", "value"))
+
+
 def flatten_row_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per row image of each kept message, with the message's header."""
     images = arc.row_images(_distinct_feed(spark, tables_dir))
@@ -198,3 +203,11 @@ SELECT arg_min(kafka_partition, (kafka_partition, msg_offset)) AS kafka_partitio
     arg_min(msg_offset, (kafka_partition, msg_offset)) AS first_offset, count(*) AS copies
 FROM rec GROUP BY value HAVING count(*) > 1
 """
+
+ARCHIVE_REJECTS_BY_TABLE_SQL = r"""
+WITH r AS (""" + REJECTED_MESSAGES_SQL + r""")
+SELECT reason,
+    CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value->>'$.table' END AS table_name,
+    count(*) AS records, min(msg_offset) AS first_offset
+FROM r GROUP BY 1, 2
+"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from ledgerline.operators import changelog as cl
 from ledgerline.plans import common
 from ledgerline.schemas import (PATENT_COLUMNS, PATENT_TABLE_PATTERN, RELATION_COLUMNS,
                                 RELATION_TABLE_PATTERN, column_names)
-from ledgerline.sources.feed import distinct_records
 from ledgerline.sources.shards import shard_number, union_shards
 
 
@@ -33,9 +31,14 @@ def union_shards_job(spark: SparkSession, tables_dir: str, shards: int = 16) ->
 
 
 def feed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row images of the distinct kept feed messages."""
-    feed = distinct_records(common.feed(spark, tables_dir))
-    return arc.row_images(feed)
+    """Row images of the kept feed messages, stored copies included.
+
+    Copies of a record carry the same versions, so reducing to the latest
+    version per row gives the same result with or without them; jobs that
+    list changes remove copies after filtering to the rows they need, which
+    shuffles far less than removing them from the raw feed.
+    """
+    return arc.row_images(common.feed(spark, tables_dir))
 
 
 def patent_changelog(spark: SparkSession, tables_dir: str, images: DataFrame | None = None) -> DataFrame:
@@ -50,7 +53,8 @@ def relation_changelog(spark: SparkSession, tables_dir: str, images: DataFrame |
 
 def cdc_table_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The patent family as a typed changelog: snapshot rows, then every feed change."""
-    log = patent_changelog(spark, tables_dir)
+    log = cl.changelog(common.patents(spark, tables_dir), feed_images(spark, tables_dir),
+                       PATENT_TABLE_PATTERN, PATENT_COLUMNS, distinct=True)
     rest = [c for c in column_names(PATENT_COLUMNS) if c != "id"]
     return log.select("source_table", "id", "phase", "msg_offset", "pos", "op", *rest)
 
@@ -87,19 +91,19 @@ def changelog_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_key_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed updates that change a patent's or relation's application number."""
-    feed = distinct_records(common.feed(spark, tables_dir))
-    images = arc.row_images(feed, with_old=True)
+    images = arc.row_images(common.feed(spark, tables_dir), with_old=True)
     pattern = r"\A(?:" + PATENT_TABLE_PATTERN + "|" + RELATION_TABLE_PATTERN + r")\z"
     upd = images.where((F.col("type") == "UPDATE") & F.col("table_name").rlike(pattern))
     old = F.try_element_at(F.from_json(F.col("old"), "array<map<string,string>>"),
                            (F.col("pos") + 1).cast("int"))
-    return (upd.withColumn("_old", old)
-            .where(F.map_contains_key(F.col("_old"), F.lit("request_num_standard")))
-            .select(F.col("table_name").alias("source_table"),
-                    F.try_element_at(F.col("image"), F.lit("id")).try_cast("bigint").alias("id"),
-                    F.try_element_at(F.col("_old"), F.lit("request_num_standard")).alias("old_key"),
-                    F.try_element_at(F.col("image"), F.lit("request_num_standard")).alias("new_key"),
-                    "msg_offset", "pos"))
+    moves = (upd.withColumn("_old", old)
+             .where(F.map_contains_key(F.col("_old"), F.lit("request_num_standard")))
+             .select("kafka_partition", F.col("table_name").alias("source_table"),
+                     F.try_element_at(F.col("image"), F.lit("id")).try_cast("bigint").alias("id"),
+                     F.try_element_at(F.col("_old"), F.lit("request_num_standard")).alias("old_key"),
+                     F.try_element_at(F.col("image"), F.lit("request_num_standard")).alias("new_key"),
+                     "msg_offset", "pos"))
+    return moves.distinct().drop("kafka_partition")
 
 
 # Reference queries (DuckDB) over the stored tables, for checking the jobs above.

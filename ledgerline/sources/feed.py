@@ -90,11 +90,16 @@ def start_filter(df: DataFrame, start: str | dict) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record position; copies at the same position are dropped.
-
-    On a stream this keeps the seen positions as state; a live topic never
-    repeats a position, so it is only needed for stored copies of a feed.
-    Call it after projecting to the columns that are needed, so the shuffle
-    moves as few bytes as possible.
+    """One row per record position; stored copies of a record are dropped.
+
+    Copies are whole-row copies of one delivery, and every column derived
+    here is a function of the record, so on a batch frame grouping on all
+    columns removes them: a hash aggregation that combines before its
+    shuffle. Call it after projecting to the columns that are needed, so the
+    shuffle moves as few bytes as possible. On a stream only the positions
+    are kept as state; a live topic never repeats one, so it is only needed
+    for stored copies of a feed.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    if df.isStreaming:
+        return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()
