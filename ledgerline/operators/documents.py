@@ -17,27 +17,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.changelog import order_struct
+from ledgerline.operators.joins import DEFAULT_HOT_ROWS, balanced_left_join
 from ledgerline.schemas import JOIN_KEY, PATENT_COLUMNS, column_names, document_columns
 
 
-def left_enrich_join(patents: DataFrame, relations: DataFrame, key: str = JOIN_KEY) -> DataFrame:
+def left_enrich_join(patents: DataFrame, relations: DataFrame, key: str = JOIN_KEY,
+                     hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every (patent row, matching relation row) pair; unmatched patents once with nulls.
 
     Keys compare as exact text and a null key never matches. Only the
-    relation columns the result needs are read from the right side.
+    relation columns the result needs are read from the right side. Keys
+    with more than ``hot_rows`` relations are spread over many tasks (see
+    ``joins.balanced_left_join``).
     """
     right = relations.select(F.col(key).alias("_rkey"), F.col("source_table").alias("r_source_table"),
                              F.col("id").alias("r_id"), "eid")
     left = patents.select(F.col("source_table").alias("p_source_table"), F.col("id").alias("p_id"), key)
-    return (left.join(right, left[key] == right["_rkey"], "left")
+    return (balanced_left_join(left, right, key, "_rkey", hot_rows)
             .select("p_source_table", "p_id", key, "r_source_table", "r_id", "eid"))
 
 
-def project_documents(patents: DataFrame, relations: DataFrame, key: str = JOIN_KEY) -> DataFrame:
+def project_documents(patents: DataFrame, relations: DataFrame, key: str = JOIN_KEY,
+                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Each joined row shaped as a 48-field document (fan-out kept)."""
-    right = relations.select(F.col(key).alias("_rkey"), F.col("eid"))
-    joined = patents.join(right, patents[key] == right["_rkey"], "left")
-    return joined.select("eid", *column_names(PATENT_COLUMNS))
+    right = relations.select(F.col(key).alias("_rkey"), F.col("eid").alias("_eid"), "source_table", "id") \
+        .select("_rkey", "_eid", F.col("source_table").alias("_rst"), F.col("id").alias("_rid"))
+    joined = balanced_left_join(patents, right, key, "_rkey", hot_rows)
+    return joined.select(F.col("_eid").alias("eid"), *column_names(PATENT_COLUMNS))
 
 
 def best_patent_per_key(patents: DataFrame, key: str = JOIN_KEY) -> DataFrame:

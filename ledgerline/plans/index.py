@@ -148,3 +148,8 @@ SELECT pc.request_num_standard, pc.patents, coalesce(rc.relations, 0) AS relatio
     pc.patents * greatest(coalesce(rc.relations, 0), 1) AS joined_rows
 FROM pc LEFT JOIN rc ON pc.request_num_standard = rc.request_num_standard
 """
+
+PROJECT_DOCUMENTS_SQL = f"""
+SELECT r.eid, {", ".join("p." + c for c, _ in _PC)}
+FROM patent_snapshot p LEFT JOIN relation_snapshot r ON p.request_num_standard = r.request_num_standard
+"""
