@@ -87,6 +87,12 @@ def test_bulk_actions_replay_to_the_index(spark, tables):
     assert diff(job.documents(), ref)[:2] == (0, 0)
 
 
+def test_key_rejects_follow_the_feed(spark, tables):
+    job = sync.run_index_sync(spark, tables)
+    ref = duck(tables).execute(index.DOCUMENT_KEY_REJECTS_SQL).fetchall()
+    assert diff(job.key_rejects(), ref)[:2] == (0, 0)
+
+
 def test_document_json_round_trip(spark, tables):
     docs = index.current_documents(spark, tables)
     bodies = index.document_json(spark, tables)
