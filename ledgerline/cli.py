@@ -45,10 +45,11 @@ def main(argv: list[str] | None = None) -> None:
     a.add_argument("--rules", required=True, help="Parquet table of rule_no, pattern, db_name, destination")
     a.add_argument("--root", required=True)
     a.add_argument("--checkpoint", required=True)
-    a.add_argument("--quarantine")
+    a.add_argument("--no-quarantine", action="store_true",
+                   help="drop rejected records instead of filing them under route=_quarantine")
     a.add_argument("--zone", default="UTC")
     a.add_argument("--trigger", default="30 minutes", help="processing-time interval or available_now")
-    a.add_argument("--max-lines-per-file", type=int)
+    a.add_argument("--max-lines-per-file", type=int, default=100_000)
     a.add_argument("--option", action="append", default=[])
 
     i = sub.add_parser("index-sync", help="keep the search index current from snapshots and the feed")
@@ -78,9 +79,10 @@ def main(argv: list[str] | None = None) -> None:
         from ledgerline.streaming.archive import start_archive
         records, stored = _records(spark, args.source, args.start, opts)
         rules = RouteRules.from_dataframe(spark.read.schema(RULES_SCHEMA).parquet(args.rules))
-        job = start_archive(spark, records, rules, args.root, args.checkpoint, args.zone, args.trigger,
-                            args.quarantine, args.max_lines_per_file, distinct_positions=stored)
-        job.await_termination()
+        query = start_archive(spark, records, rules, args.root, args.checkpoint, args.zone, args.trigger,
+                              quarantine=not args.no_quarantine, max_lines_per_file=args.max_lines_per_file,
+                              distinct_positions=stored)
+        query.awaitTermination()
     elif args.job == "index-sync":
         from ledgerline.streaming.index_sync import IndexSync
         sync = IndexSync(spark, args.state)

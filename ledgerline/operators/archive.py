@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import envelope as env
-from ledgerline.functions.days import event_day
+from ledgerline.functions.days import event_day, utc_day_of_timestamp
 from ledgerline.functions.lines import delete_flag_op, encode_line, strip_braces
 from ledgerline.operators.routing import RouteRules
 
@@ -66,6 +66,38 @@ def archive_lines(feed: DataFrame, rules: RouteRules, zone: str = "UTC",
     return images.select(*cols)
 
 
+# Dataset, inside the archive root, that holds quarantined records as JSON lines.
+QUARANTINE_ROUTE = "_quarantine"
+
+
+def archive_output(feed: DataFrame, rules: RouteRules, zone: str = "UTC") -> DataFrame:
+    """Archive lines and quarantine entries of every record, from a single parse.
+
+    Output ``(kafka_partition, msg_offset, pos, route, partition_date, line)``:
+    one row per image of a kept message (as ``archive_lines``), and one row
+    per rejected record under the ``_quarantine`` route, filed by arrival day,
+    whose line is a JSON object with the record's position, raw value and
+    reason. DDL messages give no rows.
+    """
+    dec = with_route_and_day(env.classify(env.decode_envelopes(feed))
+                             .withColumn("es_ms", env.es_millis(F.col("es"))), rules, zone)
+    es_text = env.es_decimal(F.col("es"))
+
+    def image_line(img):
+        return F.struct(F.col("route").alias("route"), F.col("partition_date").alias("partition_date"),
+                        encode_line(es_text, F.col("type"), F.col("table_name"), img).alias("line"))
+
+    entry = F.to_json(F.struct("kafka_partition", "msg_offset", "value", "reason"))
+    quarantined = F.array(F.struct(F.lit(QUARANTINE_ROUTE).alias("route"),
+                                   utc_day_of_timestamp(F.col("kafka_ts")).alias("partition_date"),
+                                   entry.alias("line")))
+    out = (F.when(F.col("status") == env.KEPT, F.transform(F.col("data"), image_line))
+           .when(F.col("status") == env.REJECTED, quarantined))
+    rows = dec.select("kafka_partition", "msg_offset", F.posexplode(out).alias("pos", "o"))
+    return rows.select("kafka_partition", "msg_offset", F.col("pos").cast("int").alias("pos"),
+                       "o.route", "o.partition_date", "o.line")
+
+
 def rejected_records(feed: DataFrame) -> DataFrame:
     """Records the archive cannot process, with their raw value and a reason."""
     return (decoded_records(feed)

@@ -80,8 +80,8 @@ def test_stream_restart_law(spark, tables, tmp_folder):
     watch, root, ckpt = f"{tmp_folder}/in", f"{tmp_folder}/archive", f"{tmp_folder}/ckpt"
     for i in range(3):
         src.where(F.pmod("msg_offset", F.lit(3)) == i).write.parquet(f"{watch}/p{i}")
-        job = start_archive(spark, read_feed_stream(spark, f"{watch}/*"), rules, root, ckpt)
-        job.await_termination()
+        query = start_archive(spark, read_feed_stream(spark, f"{watch}/*"), rules, root, ckpt)
+        query.awaitTermination()
     got = read_archive(spark, root)
     want = arc.archive_lines(distinct_records(src), rules)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -102,3 +102,9 @@ def test_line_with_line_feed_in_table_name_reads_back_whole(spark, tables, tmp_f
     mt.write_archive(lines, f"{tmp_folder}/a")
     got = sorted(r.line for r in read_archive(spark, f"{tmp_folder}/a").collect())
     assert got == sorted(["1609459199999|INSERT|t_cases\n|1|x", "1609459199999|INSERT|t_cases|1|x"])
+
+
+def test_quarantine_comes_from_the_same_run(spark, tables):
+    got = archive.quarantine_of_archive(spark, tables)
+    want = feed.rejected_messages(spark, tables)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -138,3 +138,11 @@ def test_archive_transformation_has_no_shuffle_or_python(spark, rules, small_tab
     assert "Exchange" not in plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_archive_and_quarantine_share_one_parse(spark, rules):
+    out = arc.archive_output(feed_of(spark, [message(), "not json"]), rules)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(isDdl") == 1
+    rows = {r.route: r.line for r in out.collect()}
+    assert rows[arc.QUARANTINE_ROUTE].startswith('{"kafka_partition":0,"msg_offset":1,"value":"not json"')
