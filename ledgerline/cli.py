@@ -59,6 +59,8 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--start", default="earliest")
     i.add_argument("--state", required=True)
     i.add_argument("--checkpoint", required=True)
+    i.add_argument("--bulk", help="folder for search-index bulk request files, one folder per batch")
+    i.add_argument("--index-name", default="patents")
     i.add_argument("--trigger", default="1 minute")
     i.add_argument("--option", action="append", default=[])
 
@@ -85,7 +87,7 @@ def main(argv: list[str] | None = None) -> None:
         query.awaitTermination()
     elif args.job == "index-sync":
         from ledgerline.streaming.index_sync import IndexSync
-        sync = IndexSync(spark, args.state)
+        sync = IndexSync(spark, args.state, bulk_root=args.bulk, index_name=args.index_name)
         sync.initialize(spark.read.schema(ddl(PATENT_COLUMNS) + ", source_table string").parquet(args.patents),
                         spark.read.schema(ddl(RELATION_COLUMNS) + ", source_table string").parquet(args.relations))
         records, _ = _records(spark, args.source, args.start, opts)

@@ -87,6 +87,35 @@ def test_bulk_actions_replay_to_the_index(spark, tables):
     assert diff(job.documents(), ref)[:2] == (0, 0)
 
 
+def test_bulk_files_replay_to_the_index(spark, tables, tmp_folder):
+    from ledgerline.plans import common
+    from ledgerline.sources.feed import read_feed_stream
+    job = IndexSync(spark, f"{tmp_folder}/state", bulk_root=f"{tmp_folder}/bulk", index_name="patents")
+    job.initialize(common.patents(spark, tables), common.relations(spark, tables))
+    job.start(read_feed_stream(spark, common.feed_path(tables)), f"{tmp_folder}/ckpt").awaitTermination()
+    files = spark.read.text(f"{tmp_folder}/bulk", wholetext=True).collect()
+    index_now = {}
+    for batch in sorted({int(r.batch) for r in files}):
+        for r in files:
+            if int(r.batch) != batch:
+                continue
+            lines = r.value.split("\n")
+            i = 0
+            while i < len(lines):
+                if not lines[i]:
+                    i += 1
+                    continue
+                head = json.loads(lines[i])
+                if "index" in head:
+                    index_now[head["index"]["_id"]] = json.loads(lines[i + 1])
+                    i += 2
+                else:
+                    index_now.pop(head["delete"]["_id"], None)
+                    i += 1
+    want = {r.request_num_standard: r.asDict() for r in job.documents().collect()}
+    assert index_now == want
+
+
 def test_key_rejects_follow_the_feed(spark, tables):
     job = sync.run_index_sync(spark, tables)
     ref = duck(tables).execute(index.DOCUMENT_KEY_REJECTS_SQL).fetchall()
