@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import index, sync
@@ -44,8 +45,9 @@ STEPS = [
 ]
 
 
-def test_step_by_step(spark, tmp_folder):
-    job = IndexSync(spark, tmp_folder)
+@pytest.mark.parametrize("compact_every", [None, 3])
+def test_step_by_step(spark, tmp_folder, compact_every):
+    job = IndexSync(spark, tmp_folder, compact_every=compact_every)
     empty_p = spark.createDataFrame([], ddl(PATENT_COLUMNS) + ", source_table string")
     empty_r = spark.createDataFrame([], ddl(RELATION_COLUMNS) + ", source_table string")
     job.initialize(empty_p, empty_r)
@@ -64,7 +66,7 @@ def test_step_by_step(spark, tmp_folder):
 
 
 def test_replayed_batch_gives_the_same_state(spark, tmp_folder):
-    job = IndexSync(spark, tmp_folder)
+    job = IndexSync(spark, tmp_folder, compact_every=5)
     empty_p = spark.createDataFrame([], ddl(PATENT_COLUMNS) + ", source_table string")
     empty_r = spark.createDataFrame([], ddl(RELATION_COLUMNS) + ", source_table string")
     job.initialize(empty_p, empty_r)
