@@ -18,7 +18,7 @@ from ledgerline.operators.routing import RouteRules
 from ledgerline.plans.common import RULES_SCHEMA
 from ledgerline.schemas import PATENT_COLUMNS, RELATION_COLUMNS, ddl
 from ledgerline.session import build_session
-from ledgerline.sources.feed import read_feed_stream, read_topic_stream, start_filter
+from ledgerline.sources.feed import read_feed_stream, read_topic_stream, resolve_latest, start_filter
 
 
 def _options(pairs: list[str]) -> dict[str, str]:
@@ -29,9 +29,11 @@ def _options(pairs: list[str]) -> dict[str, str]:
     return out
 
 
-def _records(spark: SparkSession, source: str, start: str, options: dict[str, str]):
+def _records(spark: SparkSession, source: str, start: str, options: dict[str, str], checkpoint: str):
     if source.startswith("kafka:"):
         return read_topic_stream(spark, source[len("kafka:"):], start, options), False
+    if start == "latest":
+        start = resolve_latest(spark, source, f"{checkpoint.rstrip('/')}_start")
     return start_filter(read_feed_stream(spark, source), start), True
 
 
@@ -79,7 +81,7 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.job == "archive":
         from ledgerline.streaming.archive import start_archive
-        records, stored = _records(spark, args.source, args.start, opts)
+        records, stored = _records(spark, args.source, args.start, opts, args.checkpoint)
         rules = RouteRules.from_dataframe(spark.read.schema(RULES_SCHEMA).parquet(args.rules))
         query = start_archive(spark, records, rules, args.root, args.checkpoint, args.zone, args.trigger,
                               quarantine=not args.no_quarantine, max_lines_per_file=args.max_lines_per_file,
@@ -90,11 +92,11 @@ def main(argv: list[str] | None = None) -> None:
         sync = IndexSync(spark, args.state, bulk_root=args.bulk, index_name=args.index_name)
         sync.initialize(spark.read.schema(ddl(PATENT_COLUMNS) + ", source_table string").parquet(args.patents),
                         spark.read.schema(ddl(RELATION_COLUMNS) + ", source_table string").parquet(args.relations))
-        records, _ = _records(spark, args.source, args.start, opts)
+        records, _ = _records(spark, args.source, args.start, opts, args.checkpoint)
         sync.start(records, args.checkpoint, args.trigger).awaitTermination()
     else:
         from ledgerline.streaming.audit import start_audit
-        records, _ = _records(spark, args.source, args.start, opts)
+        records, _ = _records(spark, args.source, args.start, opts, args.checkpoint)
         start_audit(spark, records, args.url, args.checkpoint, args.table,
                     {k: v for k, v in opts.items() if not k.startswith("kafka.")},
                     trigger=args.trigger).awaitTermination()

@@ -65,17 +65,35 @@ def read_topic_stream(spark: SparkSession, topic: str, starting_offsets: str = "
     )
 
 
+def resolve_latest(spark: SparkSession, feed_path: str, marker: str) -> dict[str, int]:
+    """Per-partition first offsets for a ``latest`` start, fixed at the first start.
+
+    The first call records, beside the job's checkpoint, one past the highest
+    offset of every partition stored so far (one row per partition); later
+    calls, after a restart, read the same offsets back.
+    """
+    from ledgerline.session import path_exists
+    if path_exists(spark, marker):
+        rows = spark.read.schema("kafka_partition int, first_offset bigint").json(marker).collect()
+    else:
+        starts = (read_feed(spark, feed_path).groupBy("kafka_partition")
+                  .agg((F.max("msg_offset") + 1).alias("first_offset")))
+        starts.coalesce(1).write.mode("overwrite").json(marker)
+        rows = spark.read.schema("kafka_partition int, first_offset bigint").json(marker).collect()
+    return {str(r.kafka_partition): int(r.first_offset) for r in rows}
+
+
 def start_filter(df: DataFrame, start: str | dict) -> DataFrame:
     """Keep the records at or after a start position, for stored feeds.
 
     ``start`` is ``earliest``, or a mapping (or its JSON text) from partition
     number to first offset; partitions not named start at their beginning.
-    ``latest`` only has a meaning for a live topic (see ``read_topic_stream``).
+    For ``latest``, resolve the offsets first with ``resolve_latest``.
     """
     if start == "earliest":
         return df
     if start == "latest":
-        raise ValueError("'latest' needs a live topic; use read_topic_stream")
+        raise ValueError("resolve 'latest' to offsets with resolve_latest first")
     offsets = json.loads(start) if isinstance(start, str) else dict(start)
     if offsets and all(isinstance(v, dict) for v in offsets.values()):
         # Kafka's {"topic": {"0": 12}} form.

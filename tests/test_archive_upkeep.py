@@ -108,3 +108,23 @@ def test_quarantine_comes_from_the_same_run(spark, tables):
     got = archive.quarantine_of_archive(spark, tables)
     want = feed.rejected_messages(spark, tables)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_latest_start_reads_only_later_records(spark, tables, tmp_folder):
+    watch, ckpt, out = f"{tmp_folder}/in", f"{tmp_folder}/ckpt", f"{tmp_folder}/out"
+    src = common.feed(spark, tables)
+    src.where(F.col("msg_offset") < 20).write.parquet(f"{watch}/p0")
+
+    def run():
+        records = archive.read_change_stream(spark, f"{watch}/*", "latest", ckpt)
+        (records.select("kafka_partition", "msg_offset").writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True)
+         .start().awaitTermination())
+        return spark.read.schema("kafka_partition int, msg_offset bigint").parquet(out)
+
+    assert run().count() == 0
+    later = src.where(F.col("msg_offset") >= 20)
+    later.write.parquet(f"{watch}/p1")
+    got = run()
+    want = later.select("kafka_partition", "msg_offset").distinct()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
