@@ -1,7 +1,7 @@
 """Column layouts of the captured tables and of the derived records.
 
-The column names and their order are part of the data contract with the
-source databases and the search index, so they are spelled out in full.
+The column names and their order are fixed by the source databases and the
+search index, so they are spelled out in full.
 """
 
 from __future__ import annotations
