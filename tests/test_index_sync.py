@@ -65,6 +65,30 @@ def test_step_by_step(spark, tmp_folder, compact_every):
         assert joined == want, f"join after step {batch + 1}"
 
 
+MOVES = [
+    (1, change(P0, "INSERT", patent(1, "A")), {"A": None}),
+    (2, change(R0, "INSERT", relation(1, "A", "e1")), {"A": "e1"}),
+    (3, change(R0, "UPDATE", relation(1, "B", "e1")), {"A": None}),
+    (4, change(R0, "UPDATE", relation(1, "C", "e1")), {"A": None}),
+    (5, change(P0, "UPDATE", patent(1, "B")), {"B": None}),
+    (6, change(P0, "UPDATE", patent(1, "C")), {"C": "e1"}),
+    (7, change(P0, "UPDATE", patent(1, "A")), {"A": None}),
+]
+
+
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_rows_moving_keys_again_and_again(spark, tmp_folder, compact_every):
+    job = IndexSync(spark, tmp_folder, compact_every=compact_every)
+    job.initialize(spark.createDataFrame([], ddl(PATENT_COLUMNS) + ", source_table string"),
+                   spark.createDataFrame([], ddl(RELATION_COLUMNS) + ", source_table string"))
+    for batch, (offset, value, expected) in enumerate(MOVES):
+        job.process_batch(feed_of(spark, [value], first_offset=offset), batch)
+        docs = {r.request_num_standard: r.eid for r in job.documents().collect()}
+        assert docs == expected, f"after step {batch + 1}"
+        joined = sorted((r.request_num_standard, r.r_id) for r in job.joined().collect())
+        assert joined == sorted((k, 1 if v else None) for k, v in expected.items()), f"join after step {batch + 1}"
+
+
 def test_replayed_batch_gives_the_same_state(spark, tmp_folder):
     job = IndexSync(spark, tmp_folder, compact_every=5)
     empty_p = spark.createDataFrame([], ddl(PATENT_COLUMNS) + ", source_table string")
