@@ -24,9 +24,17 @@ def scrub_control_chars(value: Column) -> Column:
 
 def encode_line(es_text: Column, op: Column, table: Column, image: Column,
                 delimiter: str = DELIMITER) -> Column:
-    """Join the header fields and the scrubbed image values into one line."""
-    values = F.transform(F.map_values(image), scrub_control_chars)
-    return F.array_join(F.concat(F.array(es_text, op, table), values), delimiter, "null")
+    """Join the header fields and the scrubbed image values into one line.
+
+    The values are joined first and scrubbed once: deleting characters one by
+    one commutes with joining, as neither the delimiter nor ``null`` holds a
+    control character. This keeps the expression free of lambda functions,
+    so it compiles into the generated code of its stage.
+    """
+    head = F.array_join(F.array(es_text, op, table), delimiter, "null")
+    values = F.map_values(image)
+    body = scrub_control_chars(F.array_join(values, delimiter, "null"))
+    return F.when(F.size(values) > 0, F.concat(head, F.lit(delimiter), body)).otherwise(head)
 
 
 def delete_flag_op(op: Column) -> Column:

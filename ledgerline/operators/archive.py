@@ -81,21 +81,22 @@ def archive_output(feed: DataFrame, rules: RouteRules, zone: str = "UTC") -> Dat
     """
     dec = with_route_and_day(env.classify(env.decode_envelopes(feed))
                              .withColumn("es_ms", env.es_millis(F.col("es"))), rules, zone)
-    es_text = env.es_decimal(F.col("es"))
-
-    def image_line(img):
-        return F.struct(F.col("route").alias("route"), F.col("partition_date").alias("partition_date"),
-                        encode_line(es_text, F.col("type"), F.col("table_name"), img).alias("line"))
-
+    # Kept messages explode into their images; a rejected record into one
+    # placeholder row that becomes its quarantine entry; DDL into nothing.
+    items = (F.when(F.col("status") == env.KEPT, F.col("data"))
+             .when(F.col("status") == env.REJECTED,
+                   F.array(F.create_map().cast("map<string,string>"))))
+    rows = dec.select("kafka_partition", "msg_offset", "kafka_ts", "value", "reason", "status", "route",
+                      "partition_date", "es", "type", "table_name", F.posexplode(items).alias("pos", "image"))
+    kept = F.col("status") == env.KEPT
     entry = F.to_json(F.struct("kafka_partition", "msg_offset", "value", "reason"))
-    quarantined = F.array(F.struct(F.lit(QUARANTINE_ROUTE).alias("route"),
-                                   utc_day_of_timestamp(F.col("kafka_ts")).alias("partition_date"),
-                                   entry.alias("line")))
-    out = (F.when(F.col("status") == env.KEPT, F.transform(F.col("data"), image_line))
-           .when(F.col("status") == env.REJECTED, quarantined))
-    rows = dec.select("kafka_partition", "msg_offset", F.posexplode(out).alias("pos", "o"))
-    return rows.select("kafka_partition", "msg_offset", F.col("pos").cast("int").alias("pos"),
-                       "o.route", "o.partition_date", "o.line")
+    line = encode_line(env.es_decimal(F.col("es")), F.col("type"), F.col("table_name"), F.col("image"))
+    return rows.select(
+        "kafka_partition", "msg_offset", F.col("pos").cast("int").alias("pos"),
+        F.when(kept, F.col("route")).otherwise(F.lit(QUARANTINE_ROUTE)).alias("route"),
+        F.when(kept, F.col("partition_date")).otherwise(utc_day_of_timestamp(F.col("kafka_ts")))
+         .alias("partition_date"),
+        F.when(kept, line).otherwise(entry).alias("line"))
 
 
 def rejected_records(feed: DataFrame) -> DataFrame:
