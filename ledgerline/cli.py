@@ -19,6 +19,7 @@ from ledgerline.plans.common import RULES_SCHEMA
 from ledgerline.schemas import PATENT_COLUMNS, RELATION_COLUMNS, ddl
 from ledgerline.session import build_session
 from ledgerline.sources.feed import read_feed_stream, read_topic_stream, resolve_latest, start_filter
+from ledgerline.sources.shards import load_shards_jdbc
 
 
 def _options(pairs: list[str]) -> dict[str, str]:
@@ -29,12 +30,13 @@ def _options(pairs: list[str]) -> dict[str, str]:
     return out
 
 
-def _records(spark: SparkSession, source: str, start: str, options: dict[str, str], checkpoint: str):
+def _records(spark: SparkSession, source: str, start: str, options: dict[str, str], checkpoint: str,
+             max_files: int | None = None):
     if source.startswith("kafka:"):
         return read_topic_stream(spark, source[len("kafka:"):], start, options), False
     if start == "latest":
         start = resolve_latest(spark, source, f"{checkpoint.rstrip('/')}_start")
-    return start_filter(read_feed_stream(spark, source), start), True
+    return start_filter(read_feed_stream(spark, source, max_files), start), True
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -47,16 +49,20 @@ def main(argv: list[str] | None = None) -> None:
     a.add_argument("--rules", required=True, help="Parquet table of rule_no, pattern, db_name, destination")
     a.add_argument("--root", required=True)
     a.add_argument("--checkpoint", required=True)
-    a.add_argument("--no-quarantine", action="store_true",
-                   help="drop rejected records instead of filing them under route=_quarantine")
+    a.add_argument("--strict", action="store_true",
+                   help="fail on a record that cannot be archived instead of filing it under route=_quarantine")
+    a.add_argument("--delete-flag", action="store_true", help="write 1 for a deletion and 0 for any other operation")
+    a.add_argument("--strip-braces", action="store_true", help="delete every curly brace from the lines")
     a.add_argument("--zone", default="UTC")
     a.add_argument("--trigger", default="30 minutes", help="processing-time interval or available_now")
     a.add_argument("--max-lines-per-file", type=int, default=100_000)
     a.add_argument("--option", action="append", default=[])
 
     i = sub.add_parser("index-sync", help="keep the search index current from snapshots and the feed")
-    i.add_argument("--patents", required=True)
-    i.add_argument("--relations", required=True)
+    i.add_argument("--patents", help="Parquet snapshot of the patent shards")
+    i.add_argument("--relations", help="Parquet snapshot of the relation shards")
+    i.add_argument("--database", help="JDBC URL to take both snapshots from instead")
+    i.add_argument("--shards", type=int, default=16, help="shard tables per family in the database")
     i.add_argument("--source", required=True)
     i.add_argument("--start", default="earliest")
     i.add_argument("--state", required=True)
@@ -75,31 +81,43 @@ def main(argv: list[str] | None = None) -> None:
     u.add_argument("--trigger", default="1 minute")
     u.add_argument("--option", action="append", default=[])
 
+    for job in (a, i, u):
+        job.add_argument("--max-files-per-batch", type=int, default=1000,
+                         help="stored feed files read per micro-batch, so a backlog is worked off in steps")
+
     args = parser.parse_args(argv)
+    if args.job == "index-sync" and not args.database and not (args.patents and args.relations):
+        parser.error("index-sync needs --database, or both --patents and --relations")
     spark = build_session(app_name=f"ledgerline-{args.job}")
     opts = _options(args.option)
 
     if args.job == "archive":
         from ledgerline.streaming.archive import start_archive
-        records, stored = _records(spark, args.source, args.start, opts, args.checkpoint)
+        records, stored = _records(spark, args.source, args.start, opts, args.checkpoint, args.max_files_per_batch)
         rules = RouteRules.from_dataframe(spark.read.schema(RULES_SCHEMA).parquet(args.rules))
         query = start_archive(spark, records, rules, args.root, args.checkpoint, args.zone, args.trigger,
-                              quarantine=not args.no_quarantine, max_lines_per_file=args.max_lines_per_file,
-                              distinct_positions=stored)
+                              max_lines_per_file=args.max_lines_per_file, distinct_positions=stored,
+                              delete_flag=args.delete_flag, braces=args.strip_braces, strict=args.strict)
         query.awaitTermination()
     elif args.job == "index-sync":
         from ledgerline.streaming.index_sync import IndexSync
         sync = IndexSync(spark, args.state, bulk_root=args.bulk, index_name=args.index_name)
-        sync.initialize(spark.read.schema(ddl(PATENT_COLUMNS) + ", source_table string").parquet(args.patents),
-                        spark.read.schema(ddl(RELATION_COLUMNS) + ", source_table string").parquet(args.relations))
-        records, _ = _records(spark, args.source, args.start, opts, args.checkpoint)
+        if args.database:
+            connection = {k: v for k, v in opts.items() if not k.startswith("kafka.")}
+            snapshots = [load_shards_jdbc(spark, args.database, [f"{family}_{n}" for n in range(args.shards)], connection)
+                         for family in ("t_patents_new", "t_patents_relations_new")]
+        else:
+            snapshots = [spark.read.schema(ddl(columns) + ", source_table string").parquet(path)
+                         for columns, path in ((PATENT_COLUMNS, args.patents), (RELATION_COLUMNS, args.relations))]
+        sync.initialize(*snapshots)
+        records, _ = _records(spark, args.source, args.start, opts, args.checkpoint, args.max_files_per_batch)
         sync.start(records, args.checkpoint, args.trigger).awaitTermination()
     else:
         from ledgerline.streaming.audit import start_audit
-        records, _ = _records(spark, args.source, args.start, opts, args.checkpoint)
+        records, stored = _records(spark, args.source, args.start, opts, args.checkpoint, args.max_files_per_batch)
         start_audit(spark, records, args.url, args.checkpoint, args.table,
                     {k: v for k, v in opts.items() if not k.startswith("kafka.")},
-                    trigger=args.trigger).awaitTermination()
+                    trigger=args.trigger, distinct_positions=stored).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -24,7 +24,8 @@ def event_day(millis: Column, zone: str = "UTC", fmt: str = "yyyyMMdd") -> Colum
     utc_wall = F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     local = utc_wall if zone.upper() in ("UTC", "Z", "GMT") else \
         F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
-    return F.when(in_range, F.date_format(local, fmt)).otherwise(F.lit(UNUSABLE_DAY))
+    # A zone ahead of UTC reaches the year 10000 before UTC does.
+    return F.when(in_range & (F.year(local).between(1, 9999)), F.date_format(local, fmt)).otherwise(F.lit(UNUSABLE_DAY))
 
 
 def utc_day_of_timestamp(ts: Column, fmt: str = "yyyyMMdd") -> Column:

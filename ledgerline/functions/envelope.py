@@ -13,9 +13,13 @@ record with ``from_json``:
 * a record whose ``data`` has the wrong shape is flagged in a corrupt-record
   column while its other fields are still read.
 
-Only rare records (a corrupt flag, or no ``isDdl`` value) pay for a second,
-lighter parse that tells "absent" from "null" and "not an object" from
-"object with a bad field".
+Spark's parser stops after the first JSON value and would ignore what follows. The
+text is therefore parsed as the only element of an array, so trailing text or a
+second object makes the record invalid instead of being lost.
+
+Only rare records (a corrupt flag, no ``isDdl`` value, or a header field that is not a
+string) pay for a second, lighter parse that tells "absent" from "null", "not an
+object" from "object with a bad field", and ``5`` from ``"5"``.
 """
 
 from __future__ import annotations
@@ -40,13 +44,29 @@ _CORRUPT = "_corrupt_record"
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
+# Standard JSON only: Spark also accepts single quotes and NaN unless told not to.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A header field whose value starts like neither a string nor null.
+_ODD_HEADER = r'"(?:type|table|database|sql)"\s*:\s*[^"n\s]'
+
+
+def _as_only_element(value: Column) -> Column:
+    return F.concat(F.lit('{"r":['), value, F.lit("]}"))
+
+
+def _json_kind(value: Column, field: str) -> Column:
+    """The type of a top-level field, such as ``STRING`` or ``ARRAY<...>``; null when absent."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), f"$.{field}", "variant"))
+
+
 def envelope_schema(with_old: bool = False) -> str:
     fields = ["isDdl string", "es string", "type string", "`table` string",
               "database string", "sql string", "data array<map<string,string>>"]
     if with_old:
         fields.append("old string")
-    fields.append(f"{_CORRUPT} string")
-    return ", ".join(fields)
+    inner = ", ".join(f.replace(" ", ": ", 1) for f in fields)
+    return f"r array<struct<{inner}>>, {_CORRUPT} string"
 
 
 def decode_envelopes(df: DataFrame, value_col: str = "value", with_old: bool = False,
@@ -66,12 +86,16 @@ def decode_envelopes(df: DataFrame, value_col: str = "value", with_old: bool = F
     parsed = df.select(
         *keep,
         F.col(value_col).alias("_value"),
-        F.inline(F.array(F.from_json(F.col(value_col), envelope_schema(with_old),
-                                     {"columnNameOfCorruptRecord": _CORRUPT}))),
+        F.inline(F.array(F.from_json(_as_only_element(F.col(value_col)), envelope_schema(with_old),
+                                     {"columnNameOfCorruptRecord": _CORRUPT, **_STRICT}))),
     )
+    one = F.when(F.size("r") == 1, F.get("r", F.lit(0)))
+    parsed = parsed.select(*keep, "_value", _CORRUPT, *[one[f].alias(f) for f in (
+        "isDdl", "es", "type", "table", "database", "sql", "data", *(["old"] if with_old else []))])
     # The lighter second parse: top-level keys with raw text values. Only
     # evaluated (CASE WHEN is lazy) for records that need it.
-    top = F.from_json(F.col("_value"), "map<string,string>")
+    tops = F.from_json(_as_only_element(F.col("_value")), "r array<map<string,string>>", _STRICT)["r"]
+    top = F.when(F.size(tops) == 1, F.get(tops, F.lit(0)))
     corrupt = F.col(_CORRUPT).isNotNull()
     parsed_ok = F.col("isDdl").isNotNull() | F.col("data").isNotNull() | F.col("es").isNotNull() \
         | F.col("table").isNotNull() | F.col("type").isNotNull()
@@ -83,21 +107,27 @@ def decode_envelopes(df: DataFrame, value_col: str = "value", with_old: bool = F
     data_ok = (~corrupt & F.col("data").isNotNull()
                & (F.size("data") > 0)
                & ~F.exists("data", lambda m: m.isNull()))
+    odd = F.col("_value").rlike(_ODD_HEADER)
+
+    def text(name: str) -> Column:
+        return F.when(~odd | (_json_kind(F.col("_value"), name) == "STRING"), F.col(name))
+
     out = parsed.select(
         *keep,
         env_ok.alias("env_ok"),
         has_isddl.alias("has_isddl"),
         F.col("isDdl").alias("is_ddl"),
         F.col("es"),
-        F.col("type"),
-        F.col("table").alias("table_name"),
-        F.col("database"),
-        F.col("sql"),
+        text("type").alias("type"),
+        text("table").alias("table_name"),
+        text("database").alias("database"),
+        text("sql").alias("sql"),
         F.when(~corrupt, F.col("data")).alias("data"),
         F.coalesce(data_ok, F.lit(False)).alias("data_ok"),
         # Element count of `data` when it is an array, whatever its elements.
-        F.when(~corrupt, F.size("data"))
-         .otherwise(F.json_array_length(F.element_at(top, F.lit("data"))))
+        F.when(~corrupt, F.array_size("data"))
+         .when(_json_kind(F.col("_value"), "data").startswith("ARRAY"),
+               F.json_array_length(F.try_element_at(top, F.lit("data"))))
          .alias("data_len"),
         *([F.col("old")] if with_old else []),
     )

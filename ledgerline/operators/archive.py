@@ -70,14 +70,16 @@ def archive_lines(feed: DataFrame, rules: RouteRules, zone: str = "UTC",
 QUARANTINE_ROUTE = "_quarantine"
 
 
-def archive_output(feed: DataFrame, rules: RouteRules, zone: str = "UTC") -> DataFrame:
+def archive_output(feed: DataFrame, rules: RouteRules, zone: str = "UTC", delete_flag: bool = False,
+                   braces: bool = False, strict: bool = False) -> DataFrame:
     """Archive lines and quarantine entries of every record, from a single parse.
 
     Output ``(kafka_partition, msg_offset, pos, route, partition_date, line)``:
     one row per image of a kept message (as ``archive_lines``), and one row
     per rejected record under the ``_quarantine`` route, filed by arrival day,
     whose line is a JSON object with the record's position, raw value and
-    reason. DDL messages give no rows.
+    reason. DDL messages give no rows. With ``strict`` a rejected record fails the
+    job instead. ``delete_flag`` and ``braces`` are those of ``with_line``.
     """
     dec = with_route_and_day(env.classify(env.decode_envelopes(feed))
                              .withColumn("es_ms", env.es_millis(F.col("es"))), rules, zone)
@@ -90,13 +92,15 @@ def archive_output(feed: DataFrame, rules: RouteRules, zone: str = "UTC") -> Dat
                       "partition_date", "es", "type", "table_name", F.posexplode(items).alias("pos", "image"))
     kept = F.col("status") == env.KEPT
     entry = F.to_json(F.struct("kafka_partition", "msg_offset", "value", "reason"))
-    line = encode_line(env.es_decimal(F.col("es")), F.col("type"), F.col("table_name"), F.col("image"))
-    return rows.select(
+    if strict:
+        entry = F.raise_error(F.concat_ws(" ", F.lit("record"), "kafka_partition", "msg_offset", F.lit("rejected:"), "reason"))
+    lines = with_line(rows, delete_flag, braces)
+    return lines.select(
         "kafka_partition", "msg_offset", F.col("pos").cast("int").alias("pos"),
         F.when(kept, F.col("route")).otherwise(F.lit(QUARANTINE_ROUTE)).alias("route"),
         F.when(kept, F.col("partition_date")).otherwise(utc_day_of_timestamp(F.col("kafka_ts")))
          .alias("partition_date"),
-        F.when(kept, line).otherwise(entry).alias("line"))
+        F.when(kept, F.col("line")).otherwise(entry).alias("line"))
 
 
 def rejected_records(feed: DataFrame) -> DataFrame:

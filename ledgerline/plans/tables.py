@@ -11,7 +11,7 @@ from ledgerline.operators import changelog as cl
 from ledgerline.plans import common
 from ledgerline.schemas import (PATENT_COLUMNS, PATENT_TABLE_PATTERN, RELATION_COLUMNS,
                                 RELATION_TABLE_PATTERN, column_names)
-from ledgerline.sources.shards import shard_number, union_shards
+from ledgerline.sources.shards import shard_number
 
 
 def sharded_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,12 +21,11 @@ def sharded_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "source_table")
 
 
-def union_shards_job(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
-    """The sixteen relation shards unioned into one view with an explicit column list."""
-    rel = common.relations(spark, tables_dir)
-    frames = [rel.where(F.col("source_table") == f"t_patents_relations_new_{i}") for i in range(shards)]
+def union_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All relation shards as one view with an explicit column list, read in a single scan."""
     cols = column_names(RELATION_COLUMNS) + ["source_table"]
-    view = union_shards(frames, cols, "patent_relations")
+    view = common.relations(spark, tables_dir).select(*cols)
+    view.createOrReplaceTempView("patent_relations")
     return view.select(shard_number(F.col("source_table")).alias("shard"), *cols)
 
 

@@ -128,3 +128,24 @@ def test_latest_start_reads_only_later_records(spark, tables, tmp_folder):
     got = run()
     want = later.select("kafka_partition", "msg_offset").distinct()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_upkeep_refuses_an_archive_that_a_stream_keeps(spark, tables, tmp_folder):
+    archive.run_archive(spark, common.feed_path(tables), common.rules_df(spark, tables), f"{tmp_folder}/a", f"{tmp_folder}/c")
+    lines = read_archive(spark, f"{tmp_folder}/a")
+    before = lines.count()
+    with pytest.raises(ValueError, match="new root"):
+        mt.compact(spark, lines, f"{tmp_folder}/a", 100)
+    with pytest.raises(ValueError, match="new root"):
+        mt.rebuild_day(lines, f"{tmp_folder}/a", "unknow", "20260301")
+    assert read_archive(spark, f"{tmp_folder}/a").count() == before
+
+
+def test_archive_options(spark, tables):
+    # Made-up messages: a deletion with braces in a value, and one that cannot be archived.
+    rules = common.rules(spark, tables)
+    good = message(type="DELETE", data=[{"id": "1", "note": "{x}"}])
+    line = arc.archive_output(feed_of(spark, [good]), rules, delete_flag=True, braces=True).first()["line"]
+    assert line.split("|")[1] == "1" and line.endswith("|1|x")
+    with pytest.raises(Exception, match="rejected: not_json"):
+        arc.archive_output(feed_of(spark, [good, "not json"]), rules, strict=True).collect()

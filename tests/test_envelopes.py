@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions import envelope as env
 from ledgerline.functions.days import event_day
 from ledgerline.operators import archive as arc
 from ledgerline.operators.routing import RouteRules
@@ -129,7 +130,7 @@ def test_key_order_is_message_order(spark, rules):
 def test_one_parse_per_record(spark, rules):
     lines = arc.archive_lines(feed_of(spark, [message()]), rules)
     plan = lines._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(StructField(isDdl") == 1
+    assert plan.count("from_json(StructField(r,ArrayType(StructType(StructField(isDdl") == 1
 
 
 def test_archive_transformation_has_no_shuffle_or_python(spark, rules, small_tables):
@@ -143,6 +144,26 @@ def test_archive_transformation_has_no_shuffle_or_python(spark, rules, small_tab
 def test_archive_and_quarantine_share_one_parse(spark, rules):
     out = arc.archive_output(feed_of(spark, [message(), "not json"]), rules)
     plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(StructField(isDdl") == 1
+    assert plan.count("from_json(StructField(r,ArrayType(StructType(StructField(isDdl") == 1
     rows = {r.route: r.line for r in out.collect()}
     assert rows[arc.QUARANTINE_ROUTE].startswith('{"kafka_partition":0,"msg_offset":1,"value":"not json"')
+
+
+# Texts made up for the test: each is close to a valid message but is not one JSON object.
+@pytest.mark.parametrize("tail", [' xyz', '{"isDdl":false}', ',{"isDdl":false}', "]"])
+def test_text_after_the_message_is_rejected(spark, tail):
+    got = arc.rejected_records(feed_of(spark, [message() + tail])).collect()
+    assert [r["reason"] for r in got] == ["not_json"]
+
+
+@pytest.mark.parametrize("value", ["{'isDdl':false,'data':[{'id':'1'}]}", '{"isDdl":false,"es":NaN,"data":[{"id":"1"}]}', "[]", "5", ""])
+def test_nonstandard_json_is_rejected(spark, value):
+    assert [r["reason"] for r in arc.rejected_records(feed_of(spark, [value])).collect()] == ["not_json"]
+
+
+def test_header_fields_that_are_not_strings_are_null(spark):
+    values = [message(table=5), message(table="5"), message(data="[1,2]"), message(data=[1, 2]), message(data=None)]
+    got = env.decode_envelopes(feed_of(spark, values)).orderBy("msg_offset").collect()
+    assert [r["table_name"] for r in got] == [None, "5", "t_cases", "t_cases", "t_cases"]
+    assert [r["data_len"] for r in got] == [1, 1, None, 2, None]
+    assert all(r["env_ok"] for r in got)

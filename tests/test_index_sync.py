@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ STEPS = [
 
 @pytest.mark.parametrize("compact_every", [None, 3])
 def test_step_by_step(spark, tmp_folder, compact_every):
-    job = IndexSync(spark, tmp_folder, compact_every=compact_every)
+    job = IndexSync(spark, tmp_folder, compact_every=compact_every, keep_joined=True)
     empty_p = spark.createDataFrame([], ddl(PATENT_COLUMNS) + ", source_table string")
     empty_r = spark.createDataFrame([], ddl(RELATION_COLUMNS) + ", source_table string")
     job.initialize(empty_p, empty_r)
@@ -76,9 +78,46 @@ MOVES = [
 ]
 
 
+def started(spark, folder, **options):
+    job = IndexSync(spark, folder, **options)
+    job.initialize(spark.createDataFrame([], ddl(PATENT_COLUMNS) + ", source_table string"),
+                   spark.createDataFrame([], ddl(RELATION_COLUMNS) + ", source_table string"))
+    return job
+
+
+def test_compaction_keeps_every_action(spark, tmp_folder):
+    job = started(spark, tmp_folder, compact_every=2)
+    for n in range(5):
+        op = "DELETE" if n % 2 else "INSERT"
+        job.process_batch(feed_of(spark, [change(P0, op, patent(1, "A"))], first_offset=n), n)
+    assert job.gen > 0
+    actions = sorted((r["batch"], r["doc_key"], r["action"]) for r in job.actions().collect())
+    assert actions == [(n, "A", "delete" if n % 2 else "upsert") for n in range(5)]
+
+
+def test_batch_reads_only_the_buckets_it_touches(spark, tmp_folder):
+    job = started(spark, tmp_folder)
+    job.process_batch(feed_of(spark, [change(P0, "INSERT", patent(n, f"K{n}")) for n in range(40)]), 0)
+    row = spark.createDataFrame([("K7", P0, 7)], "jk string, source_table string, id long")
+    own = {"patents": job._buckets_of(row, "jk"), "patent_keys": job._buckets_of(row, "source_table", "id")}
+    for log, buckets in own.items():
+        for folder in glob.glob(f"{tmp_folder}/gen=0/{log}/batch=0/bucket=*"):
+            if int(folder.rpartition("=")[2]) not in buckets:
+                with open(f"{folder}/part-broken.parquet", "w") as f:  # made up: any read of this bucket fails
+                    f.write("not parquet")
+    job.process_batch(feed_of(spark, [change(P0, "DELETE", patent(7, "K7"))], first_offset=50), 1)
+    assert job.actions().where("batch = 1").select("doc_key", "action").collect() == [("K7", "delete")]
+
+
+def test_unfinished_generation_is_ignored(spark, tmp_folder):
+    job = started(spark, tmp_folder)
+    os.makedirs(f"{tmp_folder}/gen=1/_complete")
+    assert job._complete_generation() == 0
+
+
 @pytest.mark.parametrize("compact_every", [None, 2])
 def test_rows_moving_keys_again_and_again(spark, tmp_folder, compact_every):
-    job = IndexSync(spark, tmp_folder, compact_every=compact_every)
+    job = IndexSync(spark, tmp_folder, compact_every=compact_every, keep_joined=True)
     job.initialize(spark.createDataFrame([], ddl(PATENT_COLUMNS) + ", source_table string"),
                    spark.createDataFrame([], ddl(RELATION_COLUMNS) + ", source_table string"))
     for batch, (offset, value, expected) in enumerate(MOVES):
