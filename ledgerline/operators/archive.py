@@ -81,8 +81,10 @@ def archive_output(feed: DataFrame, rules: RouteRules, zone: str = "UTC", delete
     reason. DDL messages give no rows. With ``strict`` a rejected record fails the
     job instead. ``delete_flag`` and ``braces`` are those of ``with_line``.
     """
-    dec = with_route_and_day(env.classify(env.decode_envelopes(feed))
-                             .withColumn("es_ms", env.es_millis(F.col("es"))), rules, zone)
+    dec = env.classify(env.decode_envelopes(feed)).withColumn("es_ms", env.es_millis(F.col("es")))
+    if braces:  # the cleaned line decides the route
+        dec = dec.withColumn("table_name", strip_braces(F.col("table_name")))
+    dec = with_route_and_day(dec, rules, zone)
     # Kept messages explode into their images; a rejected record into one
     # placeholder row that becomes its quarantine entry; DDL into nothing.
     items = (F.when(F.col("status") == env.KEPT, F.col("data"))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import archive as arc
 from ledgerline.operators import maintenance as mt
+from ledgerline.operators.archive_store import ArchiveConflictError, read_archive, snapshot, write_archive
 from ledgerline.plans import archive, common, feed, routes
 from ledgerline.sources.feed import distinct_records, read_feed_stream
-from ledgerline.streaming.archive import read_archive, start_archive
+from ledgerline.streaming.archive import start_archive
 from tests.feed_builders import feed_of, message
 
 
@@ -29,11 +30,11 @@ def test_compaction_keeps_lines_and_does_not_add_files(spark, tables, tmp_folder
     root = f"{tmp_folder}/archive"
     lines = archive.batch_lines(spark, tables)
     for i in range(3):
-        mt.write_archive(lines.where(F.pmod(F.xxhash64("line"), F.lit(3)) == i), root, max_lines_per_file=5)
+        write_archive(lines.where(F.pmod(F.xxhash64("line"), F.lit(3)) == i), root, max_lines_per_file=5)
     before_files = mt.file_stats(spark, root).count()
     before = read_archive(spark, root)
     expected = sorted(map(tuple, before.collect()))
-    mt.compact(spark, before, root, lines_per_file=40)
+    mt.compact(spark, root, lines_per_file=40)
     after = read_archive(spark, root)
     assert sorted(map(tuple, after.collect())) == expected
     stats = mt.file_stats(spark, root)
@@ -44,7 +45,7 @@ def test_compaction_keeps_lines_and_does_not_add_files(spark, tables, tmp_folder
 def test_day_rebuild_touches_one_folder(spark, tables, tmp_folder):
     root = f"{tmp_folder}/archive"
     lines = archive.batch_lines(spark, tables)
-    mt.write_archive(lines, root)
+    write_archive(lines, root)
     route, day = "db_enterprise_othert_executions_external_update", "20260315"
     others = sorted(map(tuple, read_archive(spark, root)
                         .where(~((F.col("route") == route) & (F.col("partition_date") == day))).collect()))
@@ -99,7 +100,7 @@ def test_line_with_line_feed_in_table_name_reads_back_whole(spark, tables, tmp_f
     rules = common.rules(spark, tables)
     values = [message(table="t_cases\n"), message()]
     lines = arc.archive_lines(feed_of(spark, values), rules)
-    mt.write_archive(lines, f"{tmp_folder}/a")
+    write_archive(lines, f"{tmp_folder}/a")
     got = sorted(r.line for r in read_archive(spark, f"{tmp_folder}/a").collect())
     assert got == sorted(["1609459199999|INSERT|t_cases\n|1|x", "1609459199999|INSERT|t_cases|1|x"])
 
@@ -130,15 +131,50 @@ def test_latest_start_reads_only_later_records(spark, tables, tmp_folder):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_upkeep_refuses_an_archive_that_a_stream_keeps(spark, tables, tmp_folder):
-    archive.run_archive(spark, common.feed_path(tables), common.rules_df(spark, tables), f"{tmp_folder}/a", f"{tmp_folder}/c")
-    lines = read_archive(spark, f"{tmp_folder}/a")
-    before = lines.count()
-    with pytest.raises(ValueError, match="new root"):
-        mt.compact(spark, lines, f"{tmp_folder}/a", 100)
-    with pytest.raises(ValueError, match="new root"):
-        mt.rebuild_day(lines, f"{tmp_folder}/a", "unknow", "20260301")
-    assert read_archive(spark, f"{tmp_folder}/a").count() == before
+def test_stream_compact_rebuild_and_stream_again(spark, tables, tmp_folder):
+    src, rules = common.feed(spark, tables), common.rules(spark, tables)
+    watch, root, ckpt = f"{tmp_folder}/in", f"{tmp_folder}/archive", f"{tmp_folder}/ckpt"
+
+    def stream(part):
+        src.where(F.pmod("msg_offset", F.lit(2)) == part).write.parquet(f"{watch}/p{part}")
+        start_archive(spark, read_feed_stream(spark, f"{watch}/*"), rules, root, ckpt,
+                      max_lines_per_file=5).awaitTermination()
+
+    def same(got, want):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    stream(0)
+    first = arc.archive_lines(distinct_records(src.where(F.pmod("msg_offset", F.lit(2)) == 0)), rules)
+    busiest = first.groupBy("route", "partition_date").count().orderBy(F.desc("count")).first()
+    mt.compact(spark, root)
+    same(read_archive(spark, root), first)
+    mt.rebuild_day(first, root, busiest.route, busiest.partition_date)
+    same(read_archive(spark, root), first)
+    stream(1)
+    everything = arc.archive_lines(distinct_records(src), rules)
+    same(read_archive(spark, root), everything)
+
+    # Another upkeep job publishes first: this one fails, and the archive stays as it was.
+    stale = snapshot(spark, root)
+    mt.compact(spark, root)
+    with pytest.raises(ArchiveConflictError):
+        write_archive(first, root, replaced=stale)
+    same(read_archive(spark, root), everything)
+
+
+def test_manifest_lists_each_published_file_once(spark, tables):
+    rows = archive.archive_file_manifest(spark, tables).collect()
+    counts = {(r.route, r.partition_date): r.lines for r in routes.archive_partition_counts(spark, tables).collect()}
+    assert {(r.route, r.partition_date): r.lines for r in rows} == counts
+    files = [f for r in rows for f in r.files]
+    assert len({f.path for f in files}) == len(files) and sum(f.lines for f in files) == sum(counts.values())
+
+
+def test_a_repeated_batch_is_written_once(spark, tmp_folder):
+    lines = spark.createDataFrame([("a", "20260301", "1|INSERT|t|x")], "route string, partition_date string, line string")
+    for _ in range(2):
+        write_archive(lines, f"{tmp_folder}/a", source="job#0")
+    assert read_archive(spark, f"{tmp_folder}/a").count() == 1
 
 
 def test_archive_options(spark, tables):
