@@ -13,7 +13,7 @@ them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROW_KEY = ["source_table", "id"]
@@ -32,12 +32,12 @@ def typed_image_columns(image: Column, columns: list[tuple[str, str]]) -> list[C
 
 
 def feed_changes(images: DataFrame, table_pattern: str, columns: list[tuple[str, str]],
-                 distinct: bool = False) -> DataFrame:
+                 distinct: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Changelog rows (phase 1) from row images of tables whose name fully matches a pattern.
 
     Images without an integer ``id`` are dropped. ``distinct`` removes stored
     copies of a record, after the filter so that only the family's changes
-    are shuffled.
+    are shuffled. ``keep`` names further columns of ``images`` to carry along.
     """
     rows = images.where(F.col("table_name").rlike(r"\A(?:" + table_pattern + r")\z")).select(
         F.col("kafka_partition"),
@@ -46,6 +46,7 @@ def feed_changes(images: DataFrame, table_pattern: str, columns: list[tuple[str,
         F.col("msg_offset"),
         F.col("pos").cast("int").alias("pos"),
         F.col("type").alias("op"),
+        *keep,
         *typed_image_columns(F.col("image"), columns),
     ).where(F.col("id").isNotNull())
     if distinct:
@@ -69,6 +70,28 @@ def changelog(snapshot: DataFrame, images: DataFrame, table_pattern: str,
         feed_changes(images, table_pattern, columns, distinct))
 
 
+def version_history(log: DataFrame, columns: list[str], at: str) -> DataFrame:
+    """Every version that a row went through, with the time span in which it held.
+
+    ``log`` is a changelog whose ``columns`` are the row's values and whose ``at`` is a
+    change's time. A change that alters no value opens no version; a deletion ends the
+    open one. Adds ``version_no`` (from 1, also across deletions), ``valid_from``,
+    ``valid_to`` and ``is_current``. One sort by row and version serves every step, and
+    it spills to disk for a row with very many changes.
+    """
+    order = Window.partitionBy(*ROW_KEY).orderBy(*VERSION)
+    values, deleted = F.struct(*columns), F.col("op").eqNullSafe(DELETE_OP)
+    steps = (log.withColumn("_deleted", deleted)
+             .withColumn("_was_absent", F.lag(deleted, 1, True).over(order))
+             .withColumn("_same", values.eqNullSafe(F.lag(values).over(order)))
+             .where(F.when(F.col("_deleted"), ~F.col("_was_absent")).otherwise(F.col("_was_absent") | ~F.col("_same"))))
+    spans = (steps.withColumn("version_no", F.sum((~F.col("_deleted")).cast("int")).over(order).cast("int"))
+             .withColumn("valid_from", F.col(at))
+             .withColumn("valid_to", F.lead(at).over(order))
+             .withColumn("is_current", F.lead(F.lit(True)).over(order).isNull()))
+    return spans.where(~F.col("_deleted")).drop("_deleted", "_was_absent", "_same")
+
+
 def version_struct() -> Column:
     return F.struct(*[F.col(c) for c in VERSION])
 

@@ -113,6 +113,11 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_deliveries(common.feed(spark, tables_dir))
 
 
+def column_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each column that an update changed, with its value before and after, for auditors."""
+    return reports.column_changes(common.feed(spark, tables_dir))
+
+
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct column layouts per source table."""
     return reports.schema_drift(common.feed(spark, tables_dir))
@@ -187,6 +192,16 @@ SELECT kafka_partition, msg_offset,
 FROM kept
 """
 
+COLUMN_CHANGE_LOG_SQL = common.FEED_CTES + r"""
+, o AS (
+    SELECT *, (j->'old')->pos AS old_image FROM img WHERE type = 'UPDATE' AND json_type(j, '$.old') = 'ARRAY'
+),
+k AS (SELECT *, unnest(json_keys(old_image)) AS column_name FROM o WHERE json_type(old_image) = 'OBJECT')
+SELECT kafka_partition, msg_offset, pos, column_name, table_name, image->>'id' AS id, es_ms AS es,
+    old_image->>column_name AS old_value, image->>column_name AS new_value
+FROM k
+"""
+
 SCHEMA_DRIFT_REPORT_SQL = common.FEED_CTES + r"""
 SELECT table_name, array_to_string(json_keys(image), ',') AS layout, count(*) AS images,
     min(msg_offset) AS first_offset

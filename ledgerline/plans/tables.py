@@ -64,6 +64,17 @@ def patent_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.select(*column_names(PATENT_COLUMNS), "source_table")
 
 
+def patent_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every patent row, with the event times between which it held."""
+    columns = column_names(PATENT_COLUMNS)
+    changes = cl.feed_changes(feed_images(spark, tables_dir), PATENT_TABLE_PATTERN, PATENT_COLUMNS,
+                              distinct=True, keep=("es_ms",))
+    log = cl.snapshot_changes(common.patents(spark, tables_dir), PATENT_COLUMNS) \
+        .unionByName(changes, allowMissingColumns=True)
+    return cl.version_history(log, columns, "es_ms").select(
+        "source_table", "id", "version_no", "valid_from", "valid_to", "is_current", *[c for c in columns if c != "id"])
+
+
 def relation_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current contents of all relation shards after the feed."""
     live = cl.current_state(relation_changelog(spark, tables_dir))
@@ -147,6 +158,37 @@ SELECT source_table, id, phase, msg_offset, pos, op, {rest} FROM plog
 
 CDC_TABLE_SOURCE_SQL = _cdc_sql()
 
+
+def _history_sql() -> str:
+    names = column_names(PATENT_COLUMNS)
+    typed = ", ".join(f"TRY_CAST(image->>'{c}' AS BIGINT) AS {c}" if t == "bigint" else f"image->>'{c}' AS {c}"
+                      for c, t in PATENT_COLUMNS)
+    return common.FEED_CTES + f"""
+, log AS (
+    SELECT source_table, -1 AS msg_offset, 0 AS pos, CAST(NULL AS BIGINT) AS es, 'snapshot' AS op, {", ".join(names)}
+    FROM patent_snapshot
+    UNION ALL
+    SELECT table_name, msg_offset, pos, es_ms, type, {typed}
+    FROM img WHERE regexp_full_match(table_name, '{PATENT_TABLE_PATTERN}') AND TRY_CAST(image->>'id' AS BIGINT) IS NOT NULL
+),
+marked AS (
+    SELECT *, coalesce(op = 'DELETE', false) AS gone, lag(coalesce(op = 'DELETE', false), 1, true) OVER w AS was_gone,
+        row({", ".join(names)})::VARCHAR IS NOT DISTINCT FROM lag(row({", ".join(names)})::VARCHAR) OVER w AS same
+    FROM log WINDOW w AS (PARTITION BY source_table, id ORDER BY msg_offset, pos)
+),
+spans AS (
+    SELECT *, CAST(count(*) FILTER (NOT gone) OVER w AS INTEGER) AS version_no, lead(es) OVER w AS valid_to,
+        lead(1) OVER w IS NULL AS is_current
+    FROM marked WHERE CASE WHEN gone THEN NOT was_gone ELSE was_gone OR NOT same END
+    WINDOW w AS (PARTITION BY source_table, id ORDER BY msg_offset, pos)
+)
+SELECT source_table, id, version_no, es AS valid_from, valid_to, is_current, {", ".join(c for c in names if c != "id")}
+FROM spans WHERE NOT gone
+"""
+
+
+PATENT_VERSION_HISTORY_SQL = _history_sql()
+
 JOIN_KEY_MOVES_SQL = common.FEED_CTES + r"""
 , o AS (
     SELECT *, (j->'old')->pos AS old_image FROM img
