@@ -14,6 +14,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from ledgerline.operators.archive_store import BYTES_PER_FILE, LINES_PER_FILE
 from ledgerline.operators.routing import RouteRules
 from ledgerline.plans.common import RULES_SCHEMA
 from ledgerline.schemas import PATENT_COLUMNS, RELATION_COLUMNS, ddl
@@ -55,7 +56,8 @@ def main(argv: list[str] | None = None) -> None:
     a.add_argument("--strip-braces", action="store_true", help="delete every curly brace from the lines")
     a.add_argument("--zone", default="UTC")
     a.add_argument("--trigger", default="30 minutes", help="processing-time interval or available_now")
-    a.add_argument("--max-lines-per-file", type=int, default=100_000)
+    a.add_argument("--max-lines-per-file", type=int, default=LINES_PER_FILE)
+    a.add_argument("--max-bytes-per-file", type=int, default=BYTES_PER_FILE, help="approximate size limit of a file")
     a.add_argument("--option", action="append", default=[])
 
     i = sub.add_parser("index-sync", help="keep the search index current from snapshots and the feed")
@@ -96,7 +98,8 @@ def main(argv: list[str] | None = None) -> None:
         records, stored = _records(spark, args.source, args.start, opts, args.checkpoint, args.max_files_per_batch)
         rules = RouteRules.from_dataframe(spark.read.schema(RULES_SCHEMA).parquet(args.rules))
         query = start_archive(spark, records, rules, args.root, args.checkpoint, args.zone, args.trigger,
-                              max_lines_per_file=args.max_lines_per_file, distinct_positions=stored,
+                              max_lines_per_file=args.max_lines_per_file,
+                              max_bytes_per_file=args.max_bytes_per_file, distinct_positions=stored,
                               delete_flag=args.delete_flag, braces=args.strip_braces, strict=args.strict)
         query.awaitTermination()
     elif args.job == "index-sync":
