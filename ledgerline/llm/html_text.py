@@ -11,6 +11,7 @@ to the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -38,13 +39,19 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 # Elements that end an open element of the same kind.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 ARTICLE = frozenset(("article", "main"))
-ASIDE = frozenset("nav aside footer form button select dialog menu head".split())
+ASIDE = frozenset("nav aside footer button select dialog menu head".split())
 # Words in class, id or role that name a part outside the article.
 ASIDE_NAMES = frozenset("""ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr login menu
     modal nav navbar navigation newsletter notice notification overlay pagination popup promo promoted promotion
     recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split())
+# Those whose parts never hold the page's own article, though they may hold an <article> element or much text.
+CLOSED_NAMES = frozenset("comment comments consent cookie cookies disqus gdpr recommended related replies".split())
+# Words that make a class tell what an element has, not what it is, as in "has-sidebar" or "comments-open".
+STATE_WORDS = frozenset("closed disabled enabled has is no open with without".split())
+# How an element stands to the article: a part of it, perhaps a side part (its name may mean only the layout), or never.
+PLAIN, SIDE, CLOSED = range(3)
 
 # Labelled blocks, made up for training: words, link density; the same of the
 # block before and of the block after; place (1 article, -1 outside it, 0
@@ -77,33 +84,64 @@ class Block:
     place: int
 
 
-def _named_aside(tag: str, attributes: str) -> bool:
-    """Whether an element's class, id or role says that it is not part of the article."""
-    if HIDDEN.search(attributes):
-        return True
+def _standing(tag: str, attributes: str) -> int:
+    """What an element's tag, class, id and role say about its place: ``PLAIN``, ``SIDE`` or ``CLOSED``."""
+    if tag in ("html", "body"):
+        return PLAIN
+    if tag in ASIDE or HIDDEN.search(attributes):
+        return CLOSED
+    found = SIDE if tag == "form" else PLAIN
     for _, value in NAMES.findall(attributes):
-        names = value.strip("\"'").lower()
-        # A page or article is often named after its parts, as in "has-sidebar".
-        parts = names.split() if tag in ARTICLE or tag in ("html", "body") else re.split(r"[^a-z0-9]+", names)
-        if not ASIDE_NAMES.isdisjoint(parts):
-            return True
-    return False
+        for name in value.strip("\"'").lower().split():
+            words = [w for w in re.split(r"[^a-z0-9]+", name) if w]
+            if name in ASIDE_NAMES:
+                named = {name}
+            elif tag in ARTICLE or not words or not STATE_WORDS.isdisjoint(words):
+                continue
+            else:
+                # "cookie-notice" and "site-footer" are such parts; "content-sidebar-wrap" only holds one, and page
+                # builders call every element some kind of widget.
+                named = ({words[0], words[-1]} & ASIDE_NAMES) - {"widget"}
+            if named & CLOSED_NAMES:
+                return CLOSED
+            if named:
+                found = SIDE
+    return found
 
 
 def text_blocks(html: str | None) -> list[Block]:
-    """The page's blocks in order, with character references decoded and white space turned into single spaces."""
-    html = html or ""
+    """The page's blocks in order, with character references decoded and white space turned into single spaces.
+
+    An element that looks like a side part but holds most of the page's text, and
+    all of its marked articles, is a wrapper: text is placed as if it were not there.
+    """
+    blocks, wrappers = _cut_blocks(html or "", frozenset())
+    return _cut_blocks(html or "", wrappers)[0] if wrappers else blocks
+
+
+def _cut_blocks(html: str, wrappers: frozenset[int]) -> tuple[list[Block], frozenset[int]]:
+    """The page's blocks, and where the elements start that turn out to be wrappers; ``wrappers`` are known ones."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, int]] = []
+    # Name, place, whether an article can start inside, and the starts of the side parts around.
+    open_tags: list[tuple[str, int, bool, tuple[int, ...]]] = []
+    page = ("", 0, True, ())
+    # Words outside links and words of articles, in all and by side part.
+    unlinked: Counter[int | None] = Counter()
+    marked: Counter[int | None] = Counter()
     texts: list[str] = []
     links: list[str] = []
     place, in_link, at = 0, 0, 0
+    around = page
 
     def end_block() -> None:
         words = unescape("".join(texts)).split()
         if words:
             linked = len(unescape("".join(links)).split())
             blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), place))
+            if around[2]:
+                for part in (None, *around[3]):
+                    unlinked[part] += max(0, len(words) - linked)
+                    marked[part] += len(words) if place == 1 else 0
         texts.clear()
         links.clear()
 
@@ -137,19 +175,27 @@ def text_blocks(html: str | None) -> list[Block]:
                 if not closing and open_tags[i][0] not in INLINE:
                     break
         if not closing and name not in VOID:
-            outer = open_tags[-1][1] if open_tags else 0
-            aside = name in ASIDE or (name == "header" and outer != 1) or (attributes and _named_aside(name, attributes))
-            open_tags.append((name, -1 if aside or outer < 0 else 1 if name in ARTICLE else outer))
-        inner = open_tags[-1][1] if open_tags else 0
-        if inner != place:
+            _, outer, free, sides = open_tags[-1] if open_tags else page
+            standing = PLAIN if found.start() in wrappers else _standing(name, attributes)
+            if name == "header" and outer != 1:
+                standing = CLOSED
+            if standing == SIDE:
+                sides = (*sides, found.start())
+            free = free and standing != CLOSED
+            starts = name in ARTICLE and free
+            open_tags.append((name, -1 if standing else 1 if starts else outer, free, sides))
+        inner = open_tags[-1] if open_tags else page
+        if inner[1] != place:
             end_block()
-            place = inner
+            place = inner[1]
+        around = inner
         if name == "a":
             in_link = 0 if closing else 1
         elif name not in INLINE:
-            in_link = in_link if any(t == "a" for t, _ in open_tags) else 0
+            in_link = in_link if any(t[0] == "a" for t in open_tags) else 0
     end_block()
-    return blocks
+    return blocks, frozenset(part for part, words in unlinked.items() if part is not None
+                             and 2 * words > unlinked[None] and marked[part] == marked[None])
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:

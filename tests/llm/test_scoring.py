@@ -66,6 +66,23 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_text(pages.limit(0)).isEmpty()
 
 
+def test_wrappers_named_like_side_parts_keep_the_article():
+    # Pages made up for the test.
+    body = "word " * 60
+    inner = f"<h1>Title</h1><p>{body}</p><p>Last.</p>"
+    article = f"Title {body}Last."
+    noise = '<nav><a href=/>Home</a></nav>{}<div id="comments"><article><p>' + "I agree. " * 90 + "</p></article></div>"
+    for wrapper in ('form id="aspnetForm"', 'div class="content-sidebar-wrap"', 'div class="page has-sidebar"',
+                    'div class="sidebar-layout"', 'section class="elementor-widget"', 'div class="widget"'):
+        end = f"</{wrapper.split()[0]}>"
+        for page in (f"<{wrapper}><article>{inner}</article>{end}", f"<{wrapper}><main>{inner}</main>{end}",
+                     f"<{wrapper}><div>{inner}</div>{end}"):
+            assert html_text.main_text(noise.format(page)) == article, page
+    small = f'<article>{inner}</article><form>{body}</form><div class="site-footer">{body}</div>'
+    assert html_text.main_text(noise.format(small)) == article
+    assert html_text.main_text(f'<div hidden><article>{inner}</article></div>') == ""
+
+
 def test_signature_estimates_weighted_jaccard():
     rng, errors = np.random.default_rng(3), []
     for _ in range(150):
