@@ -2,8 +2,9 @@
 
 The documents of a source are dealt into blocks by a hash and the blocks put in
 a pseudo-random order. A source is taken in full as often as its target
-allows, then once more up to the word where the target is reached, so the
-words taken equal the target. Every (pass, block) pair that is taken is one unit.
+allows, then once more up to the document where the target is reached. That one is
+taken or left out, whichever ends nearer the target; texts are never cut. Every
+(pass, block) pair that is taken is one unit.
 
 Which units go to which output shard is decided without looking at documents.
 The root of a binary tree holds the number of units of each source; at
@@ -114,9 +115,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     """One row per row of ``docs`` (``doc_id``, ``text``, ``source``) with the copies the mix takes of it.
 
     Returns ``doc_id``, ``size`` (words in the text), ``source_size``,
-    ``target`` (of its source) and ``copies``: an array of ``shard``,
-    ``sort_key`` (the order within the shard) and ``words`` (fewer than
-    ``size`` only for the one document at which its source's target is reached).
+    ``target`` (of its source) and ``copies``: an array of ``shard`` and
+    ``sort_key`` (the order within the shard). A source's copies miss its target
+    by half a document at most.
 
     A null text has size 0 and is never taken; null sources form one source of
     their own. Repeated rows are separate documents. An empty table gives no
@@ -167,37 +168,31 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     inside = Window.partitionBy("source_no", "block").orderBy("key", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("size").over(inside), F.lit(0))
-    last = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("start")))
-    copies = F.transform("units", lambda u: F.struct(
-        u["shard"].alias("shard"), F.xxhash64(F.lit(seed), F.col("key"), u["pass"]).alias("sort_key"),
-        F.when(u["pass"] < F.col("passes"), F.col("size")).otherwise(last).cast("long").alias("words")))
+    # The document at which the target is reached is taken if at least half of it lies before the target.
+    last = F.col("start") + F.col("size") / 2 <= F.col("rest")
+    taken = F.filter("units", lambda u: (F.col("size") > 0) & ((u["pass"] < F.col("passes")) | last))
+    copies = F.transform(taken, lambda u: F.struct(
+        u["shard"].alias("shard"), F.xxhash64(F.lit(seed), F.col("key"), u["pass"]).alias("sort_key")))
     return (placed.join(F.broadcast(plan), ["source_no", "block"])
             .withColumn("start", start)
             .select("doc_id", "size", "source_size", "target",
-                    F.coalesce(F.filter(copies, lambda c: c["words"] > 0),
-                               F.array().cast("array<struct<shard:int,sort_key:bigint,words:bigint>>")).alias("copies")))
+                    F.coalesce(copies, F.array().cast("array<struct<shard:int,sort_key:bigint>>")).alias("copies")))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as the mix takes them, with the columns of ``docs``.
 
-    A document is repeated as often as it is taken. Where a source's target ends
-    inside a document, that one copy holds its first words, joined by spaces.
+    A document is repeated as often as it is taken, always with its whole text.
     Options are those of :func:`mix_sources`; ``doc_id`` must be unique here.
     """
-    doc, cut = fresh_name(docs, "_mix_doc"), fresh_name(docs, "_mix_words")
-    taken = (mix_sources(docs, **options).where(F.size("copies") > 0)
-             .select(F.col("doc_id").alias(doc), F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
-             .select(doc, F.when(F.col("_copy.words") < F.col("_size"), F.col("_copy.words")).alias(cut)))
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})")), F.lit(1), F.col(cut)), " ")
-    out = docs.join(taken, docs["doc_id"] == taken[doc])
-    return out.withColumn("text", F.when(F.col(cut).isNotNull(), first_words).otherwise(F.col("text"))) \
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    doc = fresh_name(docs, "_mix_doc")
+    taken = (mix_sources(docs, **options).select(F.col("doc_id").alias(doc), F.explode("copies").alias("_copy"))
+             .select(doc))
+    return docs.join(taken, docs["doc_id"] == taken[doc]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the production mix takes from each document of ``documents``."""
     mix = mix_sources(read_table(spark, tables_dir, "documents"))
-    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
-    return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"),
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"),
                       F.transform("copies", lambda c: c["shard"]).alias("shards"))

@@ -10,25 +10,34 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import mixing, packing, preferences
 from ledgerline.llm.common import read_table
-from tests.llm.rows import no_documents, odd_documents
+from tests.llm.rows import no_documents, odd_documents, words
 
 
 def test_mix_reaches_every_target(spark, tables):
     texts = {r["doc_id"]: r for r in read_table(spark, tables, "documents").select("doc_id", "source", "text").collect()}
     rows = mixing.source_mix(spark, tables).collect()
-    taken, target, size = {}, {}, {}
+    taken, target, size, longest = {}, {}, {}, {}
     for r in rows:
         source = texts[r["doc_id"]]["source"]
         assert r["size"] == len(re.findall(r"[^\x20\x09-\x0D]+", texts[r["doc_id"]]["text"] or ""))
-        assert 0 <= r["taken"] <= 3 * r["size"]
+        assert r["taken"] == len(r["shards"]) * r["size"] <= 3 * r["size"]
+        longest[source] = max(longest.get(source, 0), r["size"])
         taken[source] = taken.get(source, 0) + r["taken"]
         size[source] = size.get(source, 0) + r["size"]
         target[source] = r["target"]
     assert len(rows) == len(texts) and abs(sum(target.values()) - sum(size.values())) < 1
-    assert all(abs(taken[s] - target[s]) <= 1 for s in target)
+    # Whole documents only, so a target is missed by half a document at most.
+    assert all(abs(taken[s] - target[s]) <= longest[s] / 2 + 1 for s in target)
     assert {tuple(r) for r in map(str, rows)} == {tuple(r) for r in map(str, mixing.source_mix(spark, tables).collect())}
 
 
+def test_mixed_texts_are_whole(spark):
+    texts = {i: "\n".join(words(10 * i + j, 7 + i) for j in range(5)) for i in range(24)}
+    docs = spark.createDataFrame([(i, t, f"s{i // 2}") for i, t in texts.items()], "doc_id long, text string, source string")
+    mixed = mixing.mixed_documents(docs).collect()
+    assert mixed and all(r["text"] == texts[r["doc_id"]] for r in mixed)
+
+
 def test_targets_stop_at_three_times_the_size(spark):
     sized = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 90)], "source string, size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sized).collect()}
