@@ -1,8 +1,9 @@
 """Packing tokenised documents into fixed windows with non-negative least squares.
 
 A document longer than a window fills whole windows and leaves one rest. Rest
-lengths are counted in a histogram of ``BINS`` bins. All shallow combinations (up
-to ``DEPTH`` pieces) that fill a window exactly are the columns of a least-squares
+lengths are counted in a histogram, rounded up to one of ``BINS`` steps; lengths up to
+``EXACT_STEPS`` steps are counted as they are, so short pieces waste no space. All shallow
+combinations (up to ``DEPTH`` pieces) of steps that fill a window are the columns of a least-squares
 problem whose non-negative solution says how often to use each one. The solution
 is rounded down to what the histogram holds, and the residual pieces are packed
 greedily, largest first. All this works on the histogram alone.
@@ -30,6 +31,7 @@ from ledgerline.llm.common import read_table, stored
 WINDOW = 4096
 END_OF_TEXT = 2
 BINS = 256
+EXACT_STEPS = 16
 DEPTH = 3
 CACHED_WORDS = 600_000
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -75,26 +77,31 @@ class WordEncoder:
         return b"".join(map(self._words.__getitem__, (text or "").replace("\n", " ").replace("\t", " ").split(" ")))
 
 
+def reserved(length: int, step: int) -> int:
+    """The tokens set aside for a piece: its length, rounded up to whole steps if it is long."""
+    return length if length <= EXACT_STEPS * step else -(-length // step) * step
+
+
 def cut_pieces(docs: DataFrame, tokenizer_json: str, window: int = WINDOW, end_id: int = END_OF_TEXT,
                bins: int = BINS) -> DataFrame:
     """Tokenise ``docs`` and cut each document into pieces of at most ``window`` ids.
 
-    ``bin`` is the piece's length in steps of ``window / bins``, rounded up;
-    ``bin_rank`` counts the pieces of a bin within one ``shard``.
+    ``bin`` is the number of tokens that :func:`reserved` sets aside, with steps of
+    ``window / bins``; ``bin_rank`` counts the pieces of a bin within one ``shard``.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
     step = window // bins
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, shard = WordEncoder(tokenizer_json), TaskContext.get().partitionId()
-        seen = np.zeros(bins + 1, dtype=np.int64)
+        seen = np.zeros(window + 1, dtype=np.int64)
         for b in batches:
             rows = []
             for doc_id, text in zip(b["doc_id"], b["text"], strict=True):
                 ids = encoder.encode(text) + end
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at:at + 4 * window]
-                    size = -(-len(piece) // 4 // step)
+                    size = reserved(len(piece) // 4, step)
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
                                  shard, size, seen[size]))
                     seen[size] += 1
@@ -140,20 +147,24 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray, rounds: int = 1000)
     return x
 
 
-def plan_sequences(histogram: np.ndarray, depth: int = DEPTH) -> list[tuple[tuple[int, ...], int]]:
-    """Combinations of bins and how many sequences use each, covering ``histogram`` (counts of bins 0..n) exactly."""
+def plan_sequences(histogram: np.ndarray, depth: int = DEPTH, step: int = 1) -> list[tuple[tuple[int, ...], int]]:
+    """Combinations of bins and how many sequences use each, covering ``histogram`` (counts of bins 0..n) exactly.
+
+    The least-squares problem is about the bins that are multiples of ``step``.
+    """
     left, full = histogram.astype(np.int64).copy(), len(histogram) - 1
-    shapes = [s for s in combinations_filling(full, depth) if all(left[p] for p in s)]
+    steps = left[::step]  # a view
+    shapes = [s for s in combinations_filling(full // step, depth) if all(steps[p] for p in s)]
     plan = []
     if shapes:
-        use = np.zeros((full + 1, len(shapes)))
+        use = np.zeros((len(steps), len(shapes)))
         for i, shape in enumerate(shapes):
             np.add.at(use[:, i], list(shape), 1)
-        for i in np.argsort(-(x := non_negative_least_squares(use, left.astype(float))), kind="stable"):
+        for i in np.argsort(-(x := non_negative_least_squares(use, steps.astype(float))), kind="stable"):
             parts, times = np.unique(shapes[i], return_counts=True)
-            if n := int(min(np.floor(x[i]), (left[parts] // times).min())):
-                left[parts] -= n * times
-                plan.append((shapes[i], n))
+            if n := int(min(np.floor(x[i]), (steps[parts] // times).min())):
+                steps[parts] -= n * times
+                plan.append((tuple(step * p for p in shapes[i]), n))
     while left.any():
         shape, spare, rest = [], full, left.copy()
         while spare and len(fits := np.flatnonzero(rest[:spare + 1])):
@@ -192,10 +203,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, e
     with open(tokenizer_path, encoding="utf-8") as f:
         pieces = stored(cut_pieces(docs, f.read(), window, end_id), "pieces")
     counts = stored(pieces.groupBy("shard", "bin").agg(F.count(F.lit(1)).alias("pieces")), "piece-counts")
-    histogram = np.zeros(BINS + 1, dtype=np.int64)
+    histogram = np.zeros(window + 1, dtype=np.int64)
     for row in counts.groupBy("bin").agg(F.sum("pieces").alias("n")).collect():
         histogram[row["bin"]] = row["n"]
-    ranges = place_ranges(plan_sequences(histogram))
+    ranges = place_ranges(plan_sequences(histogram, step=window // BINS))
     # One sorted key per range, so that a piece's range is found by bisection.
     keys = (ranges["bin"].to_numpy(np.int64) << 48) + ranges["lo"].to_numpy(np.int64)
     lows, firsts, slots = (ranges[c].to_numpy(np.int64) for c in ("lo", "first", "slot"))

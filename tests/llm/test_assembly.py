@@ -88,6 +88,14 @@ def test_plan_covers_the_histogram():
     assert (used == histogram).all()
 
 
+def test_short_texts_fill_their_sequences(spark):
+    docs = spark.range(9000).selectExpr("id doc_id", "if(id < 8192, null, repeat('a ', int(id % 90))) text")
+    rows = packing.pack_documents(docs, packing.tokenizer_file()).toPandas()
+    assert len(rows) == 9000
+    sequences = rows.groupby("sequence_id")["length"].sum()
+    assert sequences.max() <= packing.WINDOW and len(sequences) == -(-rows["length"].sum() // packing.WINDOW)
+
+
 def test_packing_odd_rows(spark):
     assert packing.pack_documents(odd_documents(spark), packing.tokenizer_file()).where("start = 0").count() == 13
     assert packing.pack_documents(no_documents(spark), packing.tokenizer_file()).isEmpty()
