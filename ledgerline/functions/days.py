@@ -20,12 +20,13 @@ def event_day(millis: Column, zone: str = "UTC", fmt: str = "yyyyMMdd") -> Colum
     and then converted from UTC to the zone's wall clock, so the result never
     depends on ``spark.sql.session.timeZone``.
     """
-    in_range = millis.between(F.lit(MIN_MILLIS), F.lit(MAX_MILLIS))
+    # Guards the addition itself: an expression used twice may be evaluated ahead of an outer condition.
+    millis = F.when(millis.between(F.lit(MIN_MILLIS), F.lit(MAX_MILLIS)), millis)
     utc_wall = F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     local = utc_wall if zone.upper() in ("UTC", "Z", "GMT") else \
         F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
     # A zone ahead of UTC reaches the year 10000 before UTC does.
-    return F.when(in_range & (F.year(local).between(1, 9999)), F.date_format(local, fmt)).otherwise(F.lit(UNUSABLE_DAY))
+    return F.when(F.year(local).between(1, 9999), F.date_format(local, fmt)).otherwise(F.lit(UNUSABLE_DAY))
 
 
 def utc_day_of_timestamp(ts: Column, fmt: str = "yyyyMMdd") -> Column:

@@ -39,6 +39,14 @@ def test_day_in_another_zone(spark):
     assert got == [("20201231", "20210101"), ("19691231", "19700101"), ("111", "111"), ("111", "111")]
 
 
+def test_day_far_outside_the_calendar(spark, rules):
+    for millis in (100000000000000655, -(2 ** 63), 2 ** 63 - 1):
+        df = spark.createDataFrame([(millis,)], "ms bigint")
+        assert df.select(event_day(F.col("ms")), event_day(F.col("ms"), "Asia/Shanghai")).first()[:] == ("111", "111")
+        assert lines_of(spark, rules, message(es=millis))[0][1] == "111"
+        assert lines_of(spark, rules, message(es=millis), zone="Asia/Shanghai")[0][1] == "111"
+
+
 def test_day_ignores_session_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
