@@ -71,6 +71,7 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--checkpoint", required=True)
     i.add_argument("--bulk", help="folder for search-index bulk request files, one folder per batch")
     i.add_argument("--index-name", default="patents")
+    i.add_argument("--portfolio", action="store_true", help="also keep each company's number of patents per legal status")
     i.add_argument("--trigger", default="1 minute")
     i.add_argument("--option", action="append", default=[])
 
@@ -104,7 +105,7 @@ def main(argv: list[str] | None = None) -> None:
         query.awaitTermination()
     elif args.job == "index-sync":
         from ledgerline.streaming.index_sync import IndexSync
-        sync = IndexSync(spark, args.state, bulk_root=args.bulk, index_name=args.index_name)
+        sync = IndexSync(spark, args.state, bulk_root=args.bulk, index_name=args.index_name, keep_portfolio=args.portfolio)
         if args.database:
             connection = {k: v for k, v in opts.items() if not k.startswith("kafka.")}
             snapshots = [load_shards_jdbc(spark, args.database, [f"{family}_{n}" for n in range(args.shards)], connection)

@@ -72,6 +72,23 @@ def documents(patents: DataFrame, relations: DataFrame, key: str = JOIN_KEY) ->
     return doc.select(*column_names(document_columns()))
 
 
+def holdings(patents: DataFrame, relations: DataFrame, key: str = JOIN_KEY) -> DataFrame:
+    """``eid, status``: one row per document and company that has a live relation to it.
+
+    Several relations of a company to one document count once. The status is the document's.
+    """
+    status = (patents.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_pkey"))
+              .agg(F.max_by("status", order_struct()).alias("status")))
+    held = relations.where(F.col(key).isNotNull() & F.col("eid").isNotNull()).select(key, "eid").distinct()
+    return held.join(status, held[key] == status["_pkey"]).select("eid", "status")
+
+
+def summed_changes(changes: DataFrame) -> DataFrame:
+    """Signed ``change`` added up per company and status; groups that come to zero disappear."""
+    return (changes.groupBy("eid", "status").agg(F.sum("change").alias("change"))
+            .where(F.col("change") != 0))
+
+
 def with_versions(df: DataFrame) -> DataFrame:
     """Give snapshot-only rows the snapshot version (phase 0) so ordering applies to them."""
     out = df

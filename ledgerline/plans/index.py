@@ -122,6 +122,16 @@ SELECT p.source_table AS p_source_table, p.id AS p_id, p.request_num_standard,
 FROM plive p LEFT JOIN rlive r ON p.request_num_standard = r.request_num_standard
 """
 
+COMPANY_PORTFOLIO_SYNC_SQL = LIVE_CTES + f"""
+, doc AS (
+    SELECT request_num_standard, status FROM (
+        SELECT *, row_number() OVER (PARTITION BY request_num_standard ORDER BY {_ORDER}) AS rn
+        FROM plive WHERE request_num_standard IS NOT NULL) WHERE rn = 1
+),
+holder AS (SELECT DISTINCT request_num_standard, eid FROM rlive WHERE eid IS NOT NULL)
+SELECT eid, status, count(*) AS patents FROM doc JOIN holder USING (request_num_standard) GROUP BY ALL
+"""
+
 ORPHAN_RELATIONS_SQL = LIVE_CTES + r"""
 SELECT r.source_table, r.id, r.request_num_standard, r.eid FROM rlive r
 WHERE r.request_num_standard IS NOT NULL
