@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.archive_store import BYTES_PER_FILE, LINES_PER_FILE
 from ledgerline.operators.routing import RouteRules
 from ledgerline.plans.common import RULES_SCHEMA
-from ledgerline.schemas import PATENT_COLUMNS, RELATION_COLUMNS, ddl
+from ledgerline.schemas import PATENT_COLUMNS, PATENT_TABLE_PATTERN, RELATION_COLUMNS, RELATION_TABLE_PATTERN, ddl
 from ledgerline.session import build_session
 from ledgerline.sources.feed import read_feed_stream, read_topic_stream, resolve_latest, start_filter
-from ledgerline.sources.shards import load_shards_jdbc
+from ledgerline.sources.shards import load_family_jdbc
 
 
 def _options(pairs: list[str]) -> dict[str, str]:
@@ -40,6 +40,15 @@ def _records(spark: SparkSession, source: str, start: str, options: dict[str, st
     return start_filter(read_feed_stream(spark, source, max_files), start), True
 
 
+def _snapshots(spark: SparkSession, args: argparse.Namespace, options: dict[str, str]) -> list[DataFrame]:
+    """The patent and the relation snapshot, from the database or from stored tables."""
+    families = ((PATENT_TABLE_PATTERN, PATENT_COLUMNS, args.patents), (RELATION_TABLE_PATTERN, RELATION_COLUMNS, args.relations))
+    if args.database:
+        settings = {k: v for k, v in options.items() if not k.startswith("kafka.")}
+        return [load_family_jdbc(spark, args.database, pattern, columns, settings) for pattern, columns, _ in families]
+    return [spark.read.schema(ddl(columns) + ", source_table string").parquet(path) for _, columns, path in families]
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerline")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -64,7 +73,6 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--patents", help="Parquet snapshot of the patent shards")
     i.add_argument("--relations", help="Parquet snapshot of the relation shards")
     i.add_argument("--database", help="JDBC URL to take both snapshots from instead")
-    i.add_argument("--shards", type=int, default=16, help="shard tables per family in the database")
     i.add_argument("--source", required=True)
     i.add_argument("--start", default="earliest")
     i.add_argument("--state", required=True)
@@ -106,14 +114,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "index-sync":
         from ledgerline.streaming.index_sync import IndexSync
         sync = IndexSync(spark, args.state, bulk_root=args.bulk, index_name=args.index_name, keep_portfolio=args.portfolio)
-        if args.database:
-            connection = {k: v for k, v in opts.items() if not k.startswith("kafka.")}
-            snapshots = [load_shards_jdbc(spark, args.database, [f"{family}_{n}" for n in range(args.shards)], connection)
-                         for family in ("t_patents_new", "t_patents_relations_new")]
-        else:
-            snapshots = [spark.read.schema(ddl(columns) + ", source_table string").parquet(path)
-                         for columns, path in ((PATENT_COLUMNS, args.patents), (RELATION_COLUMNS, args.relations))]
-        sync.initialize(*snapshots)
+        if not sync.started:
+            sync.initialize(*_snapshots(spark, args, opts))
         records, _ = _records(spark, args.source, args.start, opts, args.checkpoint, args.max_files_per_batch)
         sync.start(records, args.checkpoint, args.trigger).awaitTermination()
     else:

@@ -11,7 +11,9 @@ from ledgerline.functions.lines import delimited_field, scrub_control_chars, str
 from ledgerline.operators import archive as arc
 from ledgerline.operators import reports
 from ledgerline.plans import common
-from ledgerline.sources.feed import distinct_records
+from ledgerline.session import scratch_path
+from ledgerline.sources.feed import distinct_records, read_feed_stream
+from ledgerline.streaming.positions import SeenPositions, start_coverage
 
 
 def _distinct_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,6 +115,14 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_deliveries(common.feed(spark, tables_dir))
 
 
+def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offset ranges of each topic partition that have arrived; what lies between two ranges is lost or late."""
+    base = scratch_path(spark, "coverage")
+    records = read_feed_stream(spark, common.feed_path(tables_dir))
+    start_coverage(records, f"{base}/ranges", f"{base}/checkpoint").awaitTermination()
+    return SeenPositions(spark, f"{base}/ranges").ranges()
+
+
 def column_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each column that an update changed, with its value before and after, for auditors."""
     return reports.column_changes(common.feed(spark, tables_dir))
@@ -209,6 +219,13 @@ FROM img WHERE table_name IS NOT NULL
 GROUP BY 1, 2
 """
 
+FEED_COVERAGE_SQL = r"""
+WITH position AS (SELECT kafka_partition, msg_offset, count(*) AS n FROM change_messages GROUP BY ALL),
+run AS (SELECT *, msg_offset - row_number() OVER (PARTITION BY kafka_partition ORDER BY msg_offset) AS island FROM position)
+SELECT kafka_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, sum(n) AS deliveries
+FROM run GROUP BY kafka_partition, island
+"""
+
 DUPLICATE_DELIVERIES_SQL = r"""
 WITH rec AS (
     SELECT DISTINCT ON (kafka_partition, msg_offset) kafka_partition, msg_offset, value
