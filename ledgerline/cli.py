@@ -2,6 +2,7 @@
 
     python -m ledgerline.cli archive    --source ... --start ... --root ... --checkpoint ... [--zone UTC]
     python -m ledgerline.cli index-sync --patents ... --relations ... --source ... --state ... --checkpoint ...
+    python -m ledgerline.cli datasets   --source ... --rules ... --root ... --checkpoint ...
     python -m ledgerline.cli audit      --source ... --url ... --checkpoint ... [--table t_executions]
 
 ``--source`` is ``kafka:<topic>`` (with ``--option kafka.*=...`` client
@@ -92,7 +93,17 @@ def main(argv: list[str] | None = None) -> None:
     u.add_argument("--trigger", default="1 minute")
     u.add_argument("--option", action="append", default=[])
 
-    for job in (a, i, u):
+    d = sub.add_parser("datasets", help="keep every archive dataset as a table with named columns")
+    d.add_argument("--source", required=True)
+    d.add_argument("--start", default="earliest")
+    d.add_argument("--rules", required=True, help="Parquet table of rule_no, pattern, db_name, destination")
+    d.add_argument("--root", required=True)
+    d.add_argument("--checkpoint", required=True)
+    d.add_argument("--zone", default="UTC")
+    d.add_argument("--trigger", default="30 minutes")
+    d.add_argument("--option", action="append", default=[])
+
+    for job in (a, i, u, d):
         job.add_argument("--max-files-per-batch", type=int, default=1000,
                          help="stored feed files read per micro-batch, so a backlog is worked off in steps")
 
@@ -118,6 +129,11 @@ def main(argv: list[str] | None = None) -> None:
             sync.initialize(*_snapshots(spark, args, opts))
         records, _ = _records(spark, args.source, args.start, opts, args.checkpoint, args.max_files_per_batch)
         sync.start(records, args.checkpoint, args.trigger).awaitTermination()
+    elif args.job == "datasets":
+        from ledgerline.streaming.datasets import start_datasets
+        records, stored = _records(spark, args.source, args.start, opts, args.checkpoint, args.max_files_per_batch)
+        rules = RouteRules.from_dataframe(spark.read.schema(RULES_SCHEMA).parquet(args.rules))
+        start_datasets(spark, records, rules, args.root, args.checkpoint, args.zone, args.trigger, stored).awaitTermination()
     else:
         from ledgerline.streaming.audit import start_audit
         records, stored = _records(spark, args.source, args.start, opts, args.checkpoint, args.max_files_per_batch)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import reports
+from ledgerline.operators import lateness, reports
 from ledgerline.plans import common
+from ledgerline.session import scratch_path
 
 
 def _facts(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
@@ -43,6 +44,13 @@ def late_event_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_placements(_facts(spark, tables_dir))
 
 
+def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late the lines of each dataset arrive, combined from one stored summary per dataset and arrival day."""
+    root = scratch_path(spark, "lateness")
+    lateness.store_summaries(lateness.line_lags(_facts(spark, tables_dir)), root)
+    return lateness.combined_lateness(lateness.read_summaries(spark, root))
+
+
 # Reference queries (DuckDB) over the stored tables, for checking the jobs above.
 ARCHIVE_PARTITION_COUNTS_SQL = common.FEED_CTES + r"""
 SELECT route, partition_date, count(*) AS lines,
