@@ -7,11 +7,11 @@ some chunk holds at most ``CHUNK_ERRORS`` of the differences. Each chunk is ther
 leaving out that many of its hashes, and every such pair shares a key. At a similarity of
 0.85 about two pairs in a million lie beyond the distance.
 
-Texts with one shingle set are merged first. A key that many texts share does not give
-all their pairs: each text is first compared with the key's hub, the text that shares
-most keys with others, which is mostly the one that the others were copied from. Only
-texts that are still unconnected after that are compared with each other. Links are
-confirmed on the full shingle sets.
+Texts with one shingle set are merged first. Keys give no pairs: each key belongs to its
+hub, the text that shares most keys with others, which is mostly the one that the others were copied
+from. All texts of a hub's keys are compared on their full shingle sets, in blocks of bounded
+size. A block counts the common shingles of all its texts with one matrix product
+and reports a spanning forest of its links.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import attach_groups, read_table, stored
-from ledgerline.llm.components import connected_components
+from ledgerline.llm.components import connected_components, local_roots
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
@@ -36,6 +36,11 @@ CHUNK_HASHES = 5
 CHUNK_ERRORS = 1
 MAX_DISTANCE = CHUNKS * (CHUNK_ERRORS + 1) - 1
 
+# Texts in a block, and rows and numbers of a comparison that are worked on at a time.
+BLOCK = 2048
+ROWS = 256
+CELLS = 1 << 22
+
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 63, CHUNKS * CHUNK_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _rng.integers(0, 1 << 63, CHUNKS * CHUNK_HASHES, dtype=np.uint64)
@@ -91,54 +96,82 @@ def _keys(signature: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(n), *[signature[c * CHUNK_HASHES + i] for i in rest]) for n, (c, rest) in enumerate(kept)])
 
 
-def _confirmed(pairs: DataFrame, points: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of texts whose shingle sets are similar enough."""
-    signed = points.select("node", "signature")
-    differing = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x != y).cast("int")), F.lit(0), lambda s, x: s + x)
-    near = stored(pairs.join(signed.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a")
-                  .join(signed.select(F.col("node").alias("b"), F.col("signature").alias("sb")), "b")
-                  .where(differing <= MAX_DISTANCE).select("a", "b"), "near-pairs")
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of common elements of every two sets, as a matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # An element of one set only is common to none.
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    found, width = np.zeros((len(sets), len(sets)), dtype=np.int32), max(1, CELLS // len(sets))
+    for at in range(0, int(times[times > 1].size), width):
+        lo, hi = np.searchsorted(column, (at, at + width))
+        held = np.zeros((len(sets), width), dtype=np.float32)
+        held[owner[lo:hi], column[lo:hi] - at] = 1
+        for row in range(0, len(sets), ROWS):
+            found[row:row + ROWS] += (held[row:row + ROWS] @ held.T).astype(np.int32)
+    return found
+
+
+def _links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all similar texts among ``nodes``, at most one per text."""
+    sizes, common, left, right = np.array([len(s) for s in sets]), common_shingles(sets), [], []
+    for row in range(0, len(sets), ROWS):
+        some = common[row:row + ROWS].astype(np.int64)
+        a, b = np.nonzero(100 * some >= percent * (sizes[row:row + ROWS, None] + sizes - some))
+        left.append((a + row)[a + row < b])
+        right.append(b[a + row < b])
+    root = local_roots(len(nodes), np.concatenate(left), np.concatenate(right))
+    moved = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[moved], nodes[root[moved]]
+
+
+def _hub_groups(members: DataFrame) -> DataFrame:
+    """``hub``, ``node``: every text with the hubs of its keys; ``members`` has ``key``, ``node`` and the key's ``size``."""
+    shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
+    hubs = (members.join(shared, "node").groupBy("key").agg(F.max(F.struct("shared", (-F.col("node")).alias("n"))).alias("hub"),
+                                                           F.count(F.lit(1)).alias("size")))
+    hubs = stored(hubs.select("key", (-F.col("hub.n")).alias("hub"), "size"), "hubs")
+    return attach_groups(members.select("key", "node"), hubs, "key", "size").select("hub", "node").distinct()
+
+
+def _similar_pairs(groups: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar texts of each hub."""
+    groups = stored(groups, "hub-groups")
+    sizes = stored(groups.groupBy("hub").agg(F.count(F.lit(1)).alias("size")), "hub-sizes")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    # A large group is dealt out to blocks, and every two blocks meet in one place.
+    own, other = F.pmod(F.xxhash64("node"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    placed = (attach_groups(groups, sizes, "hub", "size").select("hub", "node", own.alias("own"), other.alias("other"))
+              .select("hub", "node", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
 
     @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingle_set(t, shingle_words).tobytes())
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(left, right, strict=True):
-            x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-            both = np.concatenate((x, y))
-            both.sort(kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            out.append(100 * common >= percent * (len(both) - common))
-        return pd.Series(out, dtype=bool)
-
-    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(groups.select("node").distinct(), "node", "left_semi")
     sets = stored(texts.dropDuplicates(["node"]).select("node", shingles("text").alias("shingles")), "shingle-sets")
-    left, right = (sets.select(F.col("node").alias(n), F.col("shingles").alias(f"s{n}")) for n in "ab")
-    return stored(near.join(left, "a").join(right, "b").where(similar("sa", "sb")).select("a", "b"), "links")
+    place = ["hub", "one", "two"]
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links() -> pa.RecordBatch:
+            a, b = _links(np.array(nodes, dtype=np.int64), held, percent)
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """Every text with the hub of each of its keys; ``members`` has ``key``, ``node`` and the key's ``size``."""
-    shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
-    hubs = (members.join(shared, "node").groupBy("key").agg(F.max(F.struct("shared", (-F.col("node")).alias("n"))).alias("hub"),
-                                                           F.count(F.lit(1)).alias("size")))
-    hubs = stored(hubs.select("key", (-F.col("hub.n")).alias("hub"), "size"), "hubs")
-    return (attach_groups(members.select("key", "node"), hubs, "key", "size").where("node != hub")
-            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-
+        here, nodes, held = None, [], []
+        for batch in batches:
+            for *at, node, found in zip(*(batch.column(c).to_pylist() for c in (*place, "node", "shingles")), strict=True):
+                if at != here:
+                    if len(nodes) > 1:
+                        yield links()
+                    here, nodes, held = at, [], []
+                nodes.append(node)
+                held.append(np.frombuffer(found, dtype=np.uint64))
+        if len(nodes) > 1:
+            yield links()
 
-def _open_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of texts that share a key but that ``links`` do not connect."""
-    roots = connected_components(links)
-    placed = stored(members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "placed-keys")
-    mixed = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("key")
-    placed = placed.join(mixed, "key", "left_semi")
-    left, right = (placed.select("key", F.col("node").alias(n), F.col("root").alias(f"r{n}")) for n in "ab")
-    return left.join(right, "key").where("ra < rb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return placed.join(sets, "node").repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "a long, b long")
 
 
 def group_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -160,9 +193,7 @@ def group_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     shared = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-keys")
     members = stored(attach_groups(keys, shared, "key", "size"), "members")
 
-    links = _confirmed(_hub_pairs(members), points, docs, shingle_words, percent)
-    links = links.unionByName(_confirmed(_open_pairs(members, links), points, docs, shingle_words, percent))
-    roots = connected_components(links)
+    roots = connected_components(_similar_pairs(_hub_groups(members), docs, shingle_words, percent))
     groups = stored(contents.join(roots, "node", "left").select("content", "copies", F.coalesce("root", "node").alias("component_id")), "similar-groups")
     found = attach_groups(texts.select("content", "doc_id", "n_shingles"), groups, "content", "copies")
     alone = marked.where("content IS NULL OR doc_id IS NULL").withColumn("component_id", F.col("doc_id"))

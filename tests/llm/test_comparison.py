@@ -170,3 +170,19 @@ def test_words_are_told_apart_over_several_slices():
     for s, n, label in zip(starts, lengths, labels, strict=True):
         found[label].add(data[s:s + n].tobytes())
     assert [text.tolist(), sorted(map(len, found.values()))] == [[0, 0, 0, 1, 3], [1, 1, 1]]
+
+
+def test_common_shingles_are_counted_in_parts(monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "CELLS", 20)
+    sets = [minhash_dedup.shingle_set(words(1, 60)[a:]) for a in range(0, 200, 30)] + [minhash_dedup.shingle_set("x")]
+    want = [[len(set(a.tolist()) & set(b.tolist())) for b in sets] for a in sets]
+    got = minhash_dedup.common_shingles(sets)
+    assert [[int(got[i, j]) for j in range(len(sets)) if i != j] for i in range(len(sets))] == \
+        [[n for j, n in enumerate(row) if i != j] for i, row in enumerate(want)]
+
+
+def test_similar_texts_of_a_large_group_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK", 7)
+    docs = drawn_documents(spark, 150)
+    got = minhash_dedup.group_similar(docs).collect()
+    assert {tuple(r) for r in got} == shingle_groups([(r.doc_id, r.text) for r in docs.collect()])
