@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,10 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_token
                 "shard int, bin int, bin_rank long")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes() if array("I").itemsize == 4 else np.array(ids, dtype="<u4").tobytes()
+
+
 class _Words(dict):
     """Ids of white-space-separated words, worked out when first asked for."""
 
@@ -46,14 +51,28 @@ class _Words(dict):
         self._normalise = tokenizer.normalizer.normalize_str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
+        self._encode = tokenizer.encode
+        self._special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._parts: dict[str, bytes] = {}
+        # Whether the tokenizer makes one lower-case part of ASCII letters and another of the stops after them.
+        self._plain = self._split_word("Ab.,") == ["ab", ".,"] and self._split_word("Xyz") == ["xyz"]
+
+    def _split_word(self, word: str) -> list[str]:
+        return [part for part, _ in self._split(self._normalise(word))]
 
     def __missing__(self, word: str) -> bytes:
-        ids = b""
-        for part, _ in self._split(self._normalise(word)):
+        stem, ids = word.rstrip(".,"), b""
+        if self._plain and stem.isascii() and stem.isalpha():
+            parts = [stem.lower(), word[len(stem):]] if len(stem) < len(word) else [stem.lower()]
+        elif any(special in word for special in self._special):
+            self[word] = ids = _packed(self._encode(word, add_special_tokens=False).ids)
+            return ids
+        else:
+            parts = self._split_word(word)
+        for part in parts:
             known = self._parts.get(part)
             if known is None:
-                known = np.array([t.id for t in self._merge(part)], dtype="<u4").tobytes()
+                known = _packed([t.id for t in self._merge(part)])
                 self._parts[part] = known
             ids += known
         self[word] = ids
@@ -64,7 +83,7 @@ class WordEncoder:
     """Token ids of a text as little-endian 32-bit integers, with a bounded cache of encoded words.
 
     The tokenizer drops white space and never merges across it, so words can be
-    encoded one by one. Special tokens' strings in a text are ordinary text.
+    encoded one by one. A special token's string in a text is that token.
     """
 
     def __init__(self, tokenizer_json: str):

@@ -116,3 +116,12 @@ def test_preferences_share_one_prompt(spark):
     learned = [t for t, m in zip(got[1]["chosen_ids"], got[1]["chosen_mask"], strict=True) if m]
     assert tokenizer.decode(learned) == "Because." and learned[-1] == preferences.END_OF_TURN
     assert preferences.format_preferences(pairs.limit(0), preferences.tokenizer_file()).isEmpty()
+
+
+def test_ids_are_the_tokenizers_own():
+    path = packing.tokenizer_file()
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    for text in ("A word., and More.", "made-up <|endoftext|>. x<|startoftext|>y", "<|ENDOFTEXT|> 3.5, it's", "Œuf.\n\n漢字, é", ".,", ""):
+        assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
