@@ -60,6 +60,19 @@ def _json_kind(value: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), f"$.{field}", "variant"))
 
 
+def _as_sent(field: str) -> Column:
+    """A header field's text as sent. Spark rewrites fractions and exponents (``1.50``, ``1e3``); their text is in ``_value``.
+
+    A row image can have a number under the same name. Images come first in an envelope, so
+    the last number of equal value is taken.
+    """
+    column, number = F.col(field), r"-?[0-9][0-9.eE+-]*"
+    sent = F.regexp_extract_all("_value", F.lit(rf'"{field}"\s*:\s*({number})'), F.lit(1))
+    equal = F.try_element_at(F.filter(sent, lambda n: n.try_cast("double") == column.try_cast("double")), F.lit(-1))
+    rewritten = column.rlike(r"\A-?[0-9]+[.eE]") & (_json_kind(F.col("_value"), field) != "STRING")
+    return F.when(rewritten, F.coalesce(equal, column)).otherwise(column)
+
+
 def envelope_schema(with_old: bool = False) -> str:
     fields = ["isDdl string", "es string", "type string", "`table` string",
               "database string", "sql string", "data array<map<string,string>>"]
@@ -116,8 +129,8 @@ def decode_envelopes(df: DataFrame, value_col: str = "value", with_old: bool = F
         *keep,
         env_ok.alias("env_ok"),
         has_isddl.alias("has_isddl"),
-        F.col("isDdl").alias("is_ddl"),
-        F.col("es"),
+        _as_sent("isDdl").alias("is_ddl"),
+        _as_sent("es").alias("es"),
         text("type").alias("type"),
         text("table").alias("table_name"),
         text("database").alias("database"),

@@ -89,6 +89,21 @@ def summed_changes(changes: DataFrame) -> DataFrame:
             .where(F.col("change") != 0))
 
 
+def outdated_copies(relations: DataFrame, docs: DataFrame, columns: list[str], key: str = JOIN_KEY) -> DataFrame:
+    """Relations whose copied ``columns`` differ from the document of their key.
+
+    One row per relation and differing column: ``source_table, id, column_name, copied_value,
+    current_value``. Null equals only null.
+    """
+    current = docs.select(F.col(key).alias("_dkey"), *[F.col(c).alias(f"_d_{c}") for c in columns])
+    copied = relations.where(F.col(key).isNotNull()).select("source_table", "id", key, *columns)
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("copied_value"), F.col(f"_d_{c}").alias("current_value"))
+                      for c in columns])
+    differing = F.filter(cells, lambda x: ~x["copied_value"].eqNullSafe(x["current_value"]))
+    return (copied.join(current, F.col(key) == F.col("_dkey"))
+            .select("source_table", "id", F.explode(differing).alias("x")).select("source_table", "id", "x.*"))
+
+
 def with_versions(df: DataFrame) -> DataFrame:
     """Give snapshot-only rows the snapshot version (phase 0) so ordering applies to them."""
     out = df

@@ -8,6 +8,7 @@ from ledgerline.operators import documents as docs
 from ledgerline.plans import common
 from ledgerline.plans.tables import live_states
 from ledgerline.plans.tables import LIVE_CTES
+from ledgerline.schemas import JOIN_KEY
 from ledgerline.schemas import PATENT_COLUMNS as _PC
 from ledgerline.schemas import RELATION_COLUMNS as _RC
 
@@ -65,6 +66,17 @@ def join_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.join_fanout(p, r)
 
 
+# What a relation copies from its patent when it is linked. `brief` is left out, since relations shorten it.
+_OWN = {"id", "related_companies", "source", "url", "u_tags", "is_history", "create_time", "row_update_time", JOIN_KEY, "brief"}
+COPIED_COLUMNS = [c for c, _ in _RC if c in dict(_PC) and c not in _OWN]
+
+
+def relation_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outdated patent details in live relations, with the values that bring them up to date."""
+    live_p, live_r = live_states(spark, tables_dir)
+    return docs.outdated_copies(live_r, docs.documents(live_p, live_r), COPIED_COLUMNS)
+
+
 def maintained_join_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The left join of live patents and live relations after the feed, computed in one batch."""
     p, r = live_states(spark, tables_dir)
@@ -122,6 +134,16 @@ SELECT p.source_table AS p_source_table, p.id AS p_id, p.request_num_standard,
 FROM plive p LEFT JOIN rlive r ON p.request_num_standard = r.request_num_standard
 """
 
+RELATION_REFRESH_SQL = LIVE_CTES + f"""
+, doc AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY request_num_standard ORDER BY {_ORDER}) AS rn
+        FROM plive WHERE request_num_standard IS NOT NULL) WHERE rn = 1
+)
+""" + " UNION ALL ".join(f"""
+SELECT r.source_table, r.id, '{c}' AS column_name, r.{c} AS copied_value, d.{c} AS current_value
+FROM rlive r JOIN doc d USING (request_num_standard) WHERE r.{c} IS DISTINCT FROM d.{c}""" for c in COPIED_COLUMNS)
+
 COMPANY_PORTFOLIO_SYNC_SQL = LIVE_CTES + f"""
 , doc AS (
     SELECT request_num_standard, status FROM (

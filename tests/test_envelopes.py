@@ -175,3 +175,10 @@ def test_header_fields_that_are_not_strings_are_null(spark):
     assert [r["table_name"] for r in got] == [None, "5", "t_cases", "t_cases", "t_cases"]
     assert [r["data_len"] for r in got] == [1, 1, None, 2, None]
     assert all(r["env_ok"] for r in got)
+
+
+def test_numbers_keep_their_text(spark):
+    sent = ["1.50", "1e3", "-2.0E+2", "12345678901234567890.123456789", "7", '"1.50"', "false"]
+    values = ['{"data":[{"es":1.5}],"es":%s,"isDdl":%s}' % (v, v) for v in sent]
+    rows = env.decode_envelopes(feed_of(spark, values)).orderBy("msg_offset").collect()
+    assert [(r.es, r.is_ddl) for r in rows] == [(v.strip('"'),) * 2 for v in sent]
