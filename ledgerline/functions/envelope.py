@@ -147,6 +147,15 @@ def decode_envelopes(df: DataFrame, value_col: str = "value", with_old: bool = F
     return out
 
 
+def data_elements(value: Column) -> Column:
+    """The elements of ``data`` as JSON text, null for those that are no objects; null if it is no array."""
+    texts = F.from_json(value, "data array<string>", _STRICT)["data"]
+    # A string element that looks like an object is told apart by its type.
+    kinds = F.transform(F.try_variant_get(F.try_parse_json(value), "$.data", "array<variant>"), F.schema_of_variant)
+    return F.transform(texts, lambda text, i: F.when(
+        text.startswith("{") & F.coalesce(F.get(kinds, i).startswith("OBJECT"), F.lit(True)), text))
+
+
 def es_is_integer(es: Column) -> Column:
     """True when the event time is absent/null or an integer (number or digit string)."""
     return es.isNull() | es.rlike(_INTEGER_TEXT)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerline.operators import changelog as cl
 from ledgerline.operators import documents as docs
+from ledgerline.operators.history import document_history
 from ledgerline.plans import common
-from ledgerline.plans.tables import live_states
+from ledgerline.plans.tables import feed_images, live_states
 from ledgerline.plans.tables import LIVE_CTES
-from ledgerline.schemas import JOIN_KEY
+from ledgerline.schemas import JOIN_KEY, PATENT_TABLE_PATTERN, RELATION_TABLE_PATTERN
 from ledgerline.schemas import PATENT_COLUMNS as _PC
 from ledgerline.schemas import RELATION_COLUMNS as _RC
+from ledgerline.session import scratch_path
 
 
 def left_enrich_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,6 +40,23 @@ def current_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.documents(p, r)
 
 
+def document_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search document with the UTC days between which the index held it, written as a table."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("kafka_ts") / F.lit(86_400_000_000)).cast("int"))
+    first, last = common.feed(spark, tables_dir).agg(F.min(day), F.max(day)).first()
+    last_state = (last - first).days + 1 if first else 0
+    images = feed_images(spark, tables_dir).withColumn("state", F.coalesce(F.datediff(day, F.lit(first).cast("date")) + 1, F.lit(last_state)))
+
+    def log(snapshot: DataFrame, pattern: str, columns: list[tuple[str, str]]) -> DataFrame:
+        return (cl.snapshot_changes(snapshot, columns).withColumn("state", F.lit(0))
+                .unionByName(cl.feed_changes(images, pattern, columns, keep=("state",))))
+
+    path = scratch_path(spark, "document_history")
+    document_history(log(common.patents(spark, tables_dir), PATENT_TABLE_PATTERN, _PC),
+                     log(common.relations(spark, tables_dir), RELATION_TABLE_PATTERN, _RC), first, last_state).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def document_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each final document as its JSON body keyed by application number."""
     return docs.document_json(current_documents(spark, tables_dir))
