@@ -60,6 +60,8 @@ LABELLED_BLOCKS = (
     (120, 0.00, 80, 0.00, 95, 0.00, 1, 1), (45, 0.05, 9, 0.00, 60, 0.02, 1, 1), (3, 0.00, 70, 0.00, 50, 0.00, 1, 1),
     (1, 0.00, 2, 0.00, 1, 0.00, 1, 1), (8, 0.00, 4, 1.00, 35, 0.00, 1, 1), (25, 0.30, 60, 0.00, 40, 0.00, 1, 1),
     (12, 1.00, 50, 0.00, 40, 0.00, 1, 1), (2, 0.00, 0, 0.00, 0, 0.00, 1, 1), (300, 0.01, 0, 0.00, 6, 0.50, 1, 1),
+    (20, 1.00, 3, 0.00, 0, 0.00, 1, 1), (4, 1.00, 1, 0.00, 5, 1.00, 1, 1), (5, 1.00, 4, 1.00, 6, 1.00, 1, 1),
+    (6, 1.00, 5, 1.00, 0, 0.00, 1, 1), (30, 0.90, 12, 0.70, 40, 0.00, 1, 1), (2, 1.00, 90, 0.00, 2, 1.00, 1, 1),
     (6, 0.00, 12, 0.00, 0, 0.00, 1, 1), (15, 0.00, 1, 1.00, 1, 1.00, 1, 1), (1, 1.00, 30, 0.00, 25, 0.00, 1, 1),
     (5, 1.00, 5, 1.00, 5, 1.00, -1, 0), (1, 1.00, 1, 1.00, 1, 1.00, -1, 0), (40, 0.00, 3, 1.00, 90, 0.00, -1, 0),
     (12, 0.00, 1, 1.00, 10, 0.00, -1, 0), (150, 0.00, 60, 0.00, 30, 0.00, -1, 0), (9, 0.20, 80, 0.00, 0, 0.00, -1, 0),
@@ -72,7 +74,10 @@ LABELLED_BLOCKS = (
     (260, 0.00, 4, 1.00, 3, 1.00, -1, 0), (80, 0.00, 90, 0.00, 4, 0.00, -1, 0), (45, 0.10, 30, 0.00, 2, 1.00, -1, 0),
     (2, 1.00, 2, 1.00, 3, 1.00, 0, 0), (6, 0.90, 7, 1.00, 60, 0.00, 0, 0), (25, 0.80, 12, 0.70, 9, 1.00, 0, 0),
     (4, 0.00, 2, 1.00, 3, 1.00, 0, 0), (8, 0.00, 60, 0.00, 2, 1.00, 0, 0), (5, 0.20, 3, 0.50, 4, 0.00, 0, 0),
-    (3, 0.00, 4, 0.00, 0, 0.00, 0, 0), (50, 0.90, 5, 1.00, 5, 1.00, 0, 0), (10, 0.50, 1, 1.00, 12, 0.60, 0, 0),
+    (2, 0.00, 80, 0.00, 0, 0.00, 0, 1), (5, 0.00, 6, 0.00, 4, 0.00, 0, 1), (4, 0.00, 5, 0.00, 0, 0.00, 0, 1),
+    (3, 0.00, 0, 0.00, 6, 0.00, 0, 1), (7, 0.00, 40, 0.00, 5, 0.00, 0, 1), (6, 0.00, 7, 0.00, 50, 0.00, 0, 1),
+    (1, 1.00, 2, 0.00, 1, 1.00, 0, 0), (3, 1.00, 60, 0.00, 2, 1.00, 0, 0), (2, 1.00, 5, 0.00, 0, 0.00, 0, 0),
+    (50, 0.90, 5, 1.00, 5, 1.00, 0, 0), (10, 0.50, 1, 1.00, 12, 0.60, 0, 0),
 )
 
 
@@ -122,10 +127,13 @@ def text_blocks(html: str | None) -> list[Block]:
 def _cut_blocks(html: str, wrappers: frozenset[int]) -> tuple[list[Block], frozenset[int]]:
     """The page's blocks, and where the elements start that turn out to be wrappers; ``wrappers`` are known ones."""
     blocks: list[Block] = []
-    # Name, place, whether an article can start inside, and the starts of the side parts around.
-    open_tags: list[tuple[str, int, bool, tuple[int, ...]]] = []
-    page = ("", 0, True, ())
-    # Words outside links and words of articles, in all and by side part.
+    # Name, place, whether an article can start inside, and the start of the innermost side part around.
+    open_tags: list[tuple[str, int, bool, int | None]] = []
+    open_names: Counter[str] = Counter()
+    page = ("", 0, True, None)
+    # The side part around each side part.
+    outside: dict[int, int | None] = {}
+    # Words outside links and words of articles by innermost side part; summed up over the parts around at the end.
     unlinked: Counter[int | None] = Counter()
     marked: Counter[int | None] = Counter()
     texts: list[str] = []
@@ -139,9 +147,8 @@ def _cut_blocks(html: str, wrappers: frozenset[int]) -> tuple[list[Block], froze
             linked = len(unescape("".join(links)).split())
             blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), place))
             if around[2]:
-                for part in (None, *around[3]):
-                    unlinked[part] += max(0, len(words) - linked)
-                    marked[part] += len(words) if place == 1 else 0
+                unlinked[around[3]] += max(0, len(words) - linked)
+                marked[around[3]] += len(words) if place == 1 else 0
         texts.clear()
         links.clear()
 
@@ -166,24 +173,26 @@ def _cut_blocks(html: str, wrappers: frozenset[int]) -> tuple[list[Block], froze
             texts.append(" ")
         if name not in INLINE:
             end_block()
-        if closing or name in SIBLINGS:
+        if open_names[name] and (closing or name in SIBLINGS):
             # Ends the nearest open element of this name; a sibling only within its own parent.
             for i in range(len(open_tags) - 1, -1, -1):
                 if open_tags[i][0] == name:
+                    open_names.subtract(t[0] for t in open_tags[i:])
                     del open_tags[i:]
                     break
                 if not closing and open_tags[i][0] not in INLINE:
                     break
         if not closing and name not in VOID:
-            _, outer, free, sides = open_tags[-1] if open_tags else page
+            _, outer, free, side = open_tags[-1] if open_tags else page
             standing = PLAIN if found.start() in wrappers else _standing(name, attributes)
             if name == "header" and outer != 1:
                 standing = CLOSED
             if standing == SIDE:
-                sides = (*sides, found.start())
+                outside[found.start()], side = side, found.start()
             free = free and standing != CLOSED
             starts = name in ARTICLE and free
-            open_tags.append((name, -1 if standing else 1 if starts else outer, free, sides))
+            open_tags.append((name, -1 if standing else 1 if starts else outer, free, side))
+            open_names[name] += 1
         inner = open_tags[-1] if open_tags else page
         if inner[1] != place:
             end_block()
@@ -192,8 +201,11 @@ def _cut_blocks(html: str, wrappers: frozenset[int]) -> tuple[list[Block], froze
         if name == "a":
             in_link = 0 if closing else 1
         elif name not in INLINE:
-            in_link = in_link if any(t[0] == "a" for t in open_tags) else 0
+            in_link = in_link if open_names["a"] else 0
     end_block()
+    for part in reversed(outside):
+        unlinked[outside[part]] += unlinked[part]
+        marked[outside[part]] += marked[part]
     return blocks, frozenset(part for part, words in unlinked.items() if part is not None
                              and 2 * words > unlinked[None] and marked[part] == marked[None])
 
