@@ -5,26 +5,27 @@ not seen is scored by its longest character n-grams that any language knows:
 five letters first, then four, and so on down to single letters. Word edges
 count as characters.
 
-The model is learned from at most about ``MAX_TRAINING_DOCS`` documents, chosen by
-a hash of their id, and keeps the ``MAX_WORDS`` most frequent words, so its size is
-bounded. Every text is scored in full.
+The model is learned from about ``MAX_TRAINING_DOCS`` documents of each language, chosen by
+a hash of their id, so a rare language is learned as well as a frequent one. It knows the
+``MAX_WORDS`` most frequent words of each language; n-grams are counted over all words of the
+sample. Every text is scored in full.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_table
+from ledgerline.llm.common import read_table, stored
 
-MAX_TRAINING_DOCS = 20_000
-MAX_WORDS = 100_000
+MAX_TRAINING_DOCS = 5_000
+MAX_WORDS = 50_000
 LONGEST_GRAM = 5
 CACHED_WORDS = 300_000
 WORD = r"\p{L}[\p{L}\p{M}]*"
@@ -37,6 +38,13 @@ def _grams(word: str, n: int) -> list[str]:
     return [edged[i:i + n] for i in range(len(edged) - n + 1)]
 
 
+def _gram_column(n: int) -> Column:
+    """The n-grams of the column ``word``, as ``_grams`` gives them."""
+    edged = F.concat(F.lit("^"), "word", F.lit("$"))
+    starts = F.filter(F.sequence(F.lit(1), F.length(edged)), lambda at: at + n - 1 <= F.length(edged))
+    return F.transform(starts, lambda at: F.substring(edged, at, n))
+
+
 def _log_shares(counts: dict[str, np.ndarray], languages: int) -> dict[str, np.ndarray]:
     """Smoothed log frequency of every key in each language."""
     totals = sum(counts.values(), np.zeros(languages)) + len(counts) + 1
@@ -86,31 +94,38 @@ class LanguageModel:
         return self.languages[best], float(1.0 / chance.sum())
 
 
-def build_model(counts: pd.DataFrame) -> LanguageModel:
-    """A model from ``lang``, ``word``, ``n``; no rows give a model that answers ``und``."""
-    languages = sorted(counts["lang"].unique())
+def build_model(words: pd.DataFrame, grams: pd.DataFrame) -> LanguageModel:
+    """A model from counts ``n`` per ``lang`` of each ``word`` and each ``gram``; no rows give a model that answers ``und``."""
+    languages = sorted(words["lang"].unique())
     place = {lang: i for i, lang in enumerate(languages)}
-    words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    grams: list[dict[str, np.ndarray]] = [defaultdict(lambda: np.zeros(len(languages)))
-                                          for _ in range(LONGEST_GRAM + 1)]
-    for lang, word, n in zip(counts["lang"], counts["word"], counts["n"], strict=True):
-        words[word][place[lang]] += n
-        for size in range(1, LONGEST_GRAM + 1):
-            for gram, times in Counter(_grams(word, size)).items():
-                grams[size][gram][place[lang]] += times
-    return LanguageModel(languages, _log_shares(words, len(languages)),
-                         [_log_shares(g, len(languages)) for g in grams])
+
+    def table() -> dict[str, np.ndarray]:
+        return defaultdict(lambda: np.zeros(len(languages)))
+
+    known, by_length = table(), [table() for _ in range(LONGEST_GRAM + 1)]
+    for lang, word, n in zip(words["lang"], words["word"], words["n"], strict=True):
+        known[word][place[lang]] += n
+    for lang, gram, n in zip(grams["lang"], grams["gram"], grams["n"], strict=True):
+        by_length[len(gram)][gram][place[lang]] += n
+    return LanguageModel(languages, _log_shares(known, len(languages)), [_log_shares(g, len(languages)) for g in by_length])
+
+
+def sample_by_language(labelled: DataFrame, max_docs: int) -> DataFrame:
+    """About ``max_docs`` documents of each language, or all where there are fewer."""
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / float(1 << 52)
+    return labelled.join(sizes, "lang").where(place * F.col("docs") < max_docs).drop("docs")
 
 
 def train_language_model(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_words: int = MAX_WORDS) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``docs``; rows where either is null teach nothing."""
-    labelled = docs.where("lang is not null and text is not null")
-    share = min(1.0, max_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})")))
-    counts = (sample.select("lang", words.alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
-              .orderBy(F.desc("n"), "lang", "word").limit(max_words))
-    return build_model(counts.toPandas())
+    counts = stored(sample_by_language(labelled, max_docs).select("lang", words.alias("word"))
+                    .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    grams = counts.select("lang", "n", F.explode(F.flatten(F.array(*[_gram_column(n) for n in range(1, LONGEST_GRAM + 1)]))).alias("gram")).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    return build_model(counts.withColumn("rank", rank).where(F.col("rank") <= max_words).drop("rank").toPandas(), grams.toPandas())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

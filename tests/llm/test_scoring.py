@@ -108,3 +108,15 @@ def test_edited_texts_follow_the_next_document(spark):
         assert got[i]["n_chars"] == len(text)
     assert fingerprints.compare_edited(odd_documents(spark)).count() == 13
     assert fingerprints.compare_edited(no_documents(spark)).isEmpty()
+
+
+def test_rare_languages_are_learned_in_full(spark):
+    # Made-up words: one language has 400 documents, the other three.
+    common = [(i, f"kato mirelo {'abcdefghij'[i % 10] * 3}ta", "aa") for i in range(400)]
+    rare = [(1000 + i, "wuzzig brunf xolt", "bb") for i in range(3)]
+    docs = spark.createDataFrame(common + rare, "doc_id long, text string, lang string")
+    model = language.train_language_model(docs, max_docs=50, max_words=3)
+    assert model.predict("brunf wuzzig")[0] == "bb"
+    assert set(model.words) >= {"wuzzig", "brunf", "xolt"}
+    # An unseen word is judged by letters that all sampled words were counted for.
+    assert model.predict("mireta")[0] == "aa"
