@@ -229,3 +229,18 @@ def test_changelog_current_state_against_brute_force(spark, tables):
             latest[(t, i)] = (off, pos, op)
     want = {k: v[:2] for k, v in latest.items() if v[2] != "DELETE"}
     assert got == want
+
+
+def test_compaction_that_changes_a_document_is_not_published(spark, tmp_folder):
+    job = started(spark, tmp_folder)
+    job.process_batch(feed_of(spark, [change(P0, "INSERT", patent(n, f"K{n}")) for n in range(3)]), 0)
+    index = spark.read.parquet(f"{tmp_folder}/actions/batch=0")
+    for gen, other in ((5, index), (6, index.where("id > 0")), (7, index.withColumn("patent_name", F.lit("p1"))), (8, index.union(index))):
+        other.write.parquet(f"{tmp_folder}/gen={gen}/index/batch=0")
+    job._require_same_index(5)
+    for gen in (6, 7, 8):
+        with pytest.raises(RuntimeError, match="would change the index"):
+            job._require_same_index(gen)
+    # Only keys and digests are shuffled, not the documents.
+    plan = job._index_differences(5)._jdf.queryExecution().executedPlan().toString()
+    assert all("patent_name" not in line for line in plan.splitlines() if "Exchange" in line)
