@@ -13,7 +13,7 @@ from ledgerline.plans import index, sync
 from ledgerline.plans import tables as tables_plans
 from ledgerline.plans.common import FEED_CTES
 from ledgerline.schemas import PATENT_COLUMNS, RELATION_COLUMNS, ddl
-from ledgerline.streaming.index_sync import IndexSync
+from ledgerline.streaming.index_sync import IndexSync, may_name_family
 from tests.feed_builders import feed_of
 from tests.helpers import diff, duck
 
@@ -231,6 +231,16 @@ def test_changelog_current_state_against_brute_force(spark, tables):
     assert got == want
 
 
+def test_records_of_other_tables_are_not_parsed(spark, tmp_folder):
+    values = [change(P0, "INSERT", patent(1, "A")), change("t_cases", "INSERT", {"id": "1"}),
+              change(P0, "INSERT", patent(2, "B")).replace("t_patents", "\\u0074_patents"), None]
+    feed = feed_of(spark, values)
+    assert sorted(r.msg_offset for r in feed.where(may_name_family()).collect()) == [0, 2]
+    job = started(spark, tmp_folder)
+    job.process_batch(feed, 0)
+    assert sorted(r.id for r in job.documents().collect()) == [1, 2]
+
+
 def test_compaction_that_changes_a_document_is_not_published(spark, tmp_folder):
     job = started(spark, tmp_folder)
     job.process_batch(feed_of(spark, [change(P0, "INSERT", patent(n, f"K{n}")) for n in range(3)]), 0)
