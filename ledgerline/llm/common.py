@@ -9,6 +9,8 @@ from ledgerline.session import scratch_path, table_path
 
 MAX_HOT_KEYS = 10_000
 MIN_HOT_ROWS = 1_000
+# Bits of the filter that is sent to every task: 16 MB at most.
+FILTER_BITS = 1 << 27
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,6 +41,23 @@ def fresh_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``rows`` whose ``key`` is in ``wanted``, and few others, without shuffling any row.
+
+    The wanted keys are marked in a bitmap of bounded size that every task gets. Keys that
+    share a bit let other rows pass, so an ordinary join must follow; it shuffles what is left.
+    """
+    bit, block, marks = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1, fresh_name(rows, "block"), fresh_name(rows, "marks")
+    place = F.bitmap_bit_position(bit)
+    # Bits are shuffled, not the half-filled bitmaps of every task.
+    bits = wanted.select(F.bitmap_bucket_number(bit).alias(block), place.alias("place")).repartition(block)
+    bitmap = bits.groupBy(block).agg(F.bitmap_construct_agg("place").alias(marks))
+    byte = F.conv(F.hex(F.substring(marks, (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (place % 8).cast("int")) == 1
+    return (rows.withColumn(block, F.bitmap_bucket_number(bit)).join(F.broadcast(bitmap), block)
+            .where(marked).select(*rows.columns))
+
+
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Inner join of ``rows`` with ``groups``, which holds one row per ``key`` and its row count ``size``.
 

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import attach_groups, read_table, stored
+from ledgerline.llm.common import attach_groups, likely_matches, read_table, stored
 from ledgerline.llm.components import connected_components, local_roots
 
 SHINGLE_WORDS = 5
@@ -150,7 +150,8 @@ def _similar_pairs(groups: DataFrame, docs: DataFrame, shingle_words: int, perce
     def shingles(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingle_set(t, shingle_words).tobytes())
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(groups.select("node").distinct(), "node", "left_semi")
+    # Most texts share no key with another; they are left out before anything is shuffled.
+    texts = likely_matches(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), groups, "node")
     sets = stored(texts.dropDuplicates(["node"]).select("node", shingles("text").alias("shingles")), "shingle-sets")
     place = ["hub", "one", "two"]
 
@@ -191,7 +192,7 @@ def group_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
                     .select(F.col("doc_id").alias("node"), "signature").dropDuplicates(["node"]), "points")
     keys = points.select("node", F.explode(_keys(F.col("signature"))).alias("key"))
     shared = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-keys")
-    members = stored(attach_groups(keys, shared, "key", "size"), "members")
+    members = stored(attach_groups(likely_matches(keys, shared, "key"), shared, "key", "size"), "members")
 
     roots = connected_components(_similar_pairs(_hub_groups(members), docs, shingle_words, percent))
     groups = stored(contents.join(roots, "node", "left").select("content", "copies", F.coalesce("root", "node").alias("component_id")), "similar-groups")

@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import minhash_dedup, ranked_search, source_divergence
+from ledgerline.llm.common import likely_matches
 from tests.llm.rows import SCHEMA, no_documents, odd_documents, words
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -111,6 +113,14 @@ def test_similar_texts_find_copies_of_one_text_that_differ_among_themselves(spar
     assert {tuple(r) for r in minhash_dedup.group_similar(docs).collect()} == shingle_groups(rows)
 
 
+def test_rows_without_a_match_are_left_out_before_a_join(spark):
+    rows, wanted = spark.range(50_000).withColumn("Block", F.lit("x")), spark.range(0, 100_000, 50)
+    likely = likely_matches(rows, wanted, "id")
+    assert likely.columns == rows.columns and likely.count() < 1100
+    assert likely.join(wanted, "id").count() == 1000
+    assert likely_matches(rows, wanted.limit(0), "id").isEmpty()
+
+
 def test_similar_texts_without_rows_or_ids(spark):
     assert minhash_dedup.group_similar(no_documents(spark)).collect() == []
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (5, None)], "doc_id long, text string")
