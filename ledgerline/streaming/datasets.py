@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.envelope import es_decimal
 from ledgerline.operators import archive as arc
+from ledgerline.operators.folders import write_new_folders
 from ledgerline.operators.routing import RouteRules
 from ledgerline.schemas import AUDIT_HEADER_COLUMNS
 from ledgerline.session import path_exists
@@ -62,14 +63,19 @@ class DatasetTables:
                   .select("route", "partition_date", es_decimal(F.col("es")).alias("op_es"), F.col("type").alias("op_type"),
                           F.col("table_name").alias("op_table_name"), "image").persist(StorageLevel.DISK_ONLY))
         try:
+            repeated = path_exists(self.spark, f"{self.root}/layout/batch={batch_id}")
             self._widen(images, batch_id)
             layout = self.layout(before=batch_id + 1)
             names = layout.groupBy("route").agg(F.array_sort(F.collect_list(F.struct("column_no", "column_name"))).alias("names"))
             values = F.transform("names", lambda n: F.try_element_at("image", n["column_name"]))
             rows = images.join(names, "route", "left").select(*PARTITIONS[:2], *AUDIT_HEADER_COLUMNS, values.alias("v"))
-            (rows.select(*AUDIT_HEADER_COLUMNS, *[F.get("v", F.lit(i)).alias(f"c{i}") for i in range(_width(layout))],
-                         *PARTITIONS[:2], F.lit(batch_id).alias("batch")).hint("rebalance", *PARTITIONS[:2])
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(f"{self.root}/rows"))
+            rows = (rows.select(*AUDIT_HEADER_COLUMNS, *[F.get("v", F.lit(i)).alias(f"c{i}") for i in range(_width(layout))],
+                                *PARTITIONS[:2], F.lit(batch_id).alias("batch")).hint("rebalance", *PARTITIONS[:2]))
+            if repeated:  # its first try may have left folders behind, which are replaced
+                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS)
+                 .parquet(f"{self.root}/rows"))
+            else:
+                write_new_folders(rows, f"{self.root}/rows", PARTITIONS, "parquet")
         finally:
             images.unpersist()
         self.spark.range(1).write.mode("overwrite").parquet(f"{self.root}/published/batch={batch_id}")
