@@ -18,8 +18,13 @@ CONTROL_CHARS = "\t\n\r"
 
 
 def scrub_control_chars(value: Column) -> Column:
-    """Delete tab, line feed and carriage return; everything else is kept."""
-    return F.translate(value, CONTROL_CHARS, "")
+    """Delete tab, line feed and carriage return; everything else is kept.
+
+    Replacing them one by one searches the bytes, while ``translate`` looks up every character.
+    """
+    for char in CONTROL_CHARS:
+        value = F.replace(value, F.lit(char), F.lit(""))
+    return value
 
 
 def encode_line(es_text: Column, op: Column, table: Column, image: Column,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,3 +184,20 @@ def test_numbers_keep_their_text(spark):
     values = ['{"data":[{"es":1.5}],"es":%s,"isDdl":%s}' % (v, v) for v in sent]
     rows = env.decode_envelopes(feed_of(spark, values)).orderBy("msg_offset").collect()
     assert [(r.es, r.is_ddl) for r in rows] == [(v.strip('"'),) * 2 for v in sent]
+
+
+def test_ordinary_records_are_parsed_once(spark, rules):
+    # Spark evaluates what conditions joined by AND or OR share for every row, so the second parse must stand behind a WHEN of its own.
+    plan = arc.archive_output(feed_of(spark, [message()]), rules)._jdf.queryExecution().optimizedPlan().toString()
+    assert "SchemaOfVariant" in plan and not re.search(r"(?:AND|OR) (?:NOT )?\(*static_invoke\(SchemaOfVariant", plan)
+    assert "translate(" not in plan
+
+
+def test_header_texts_that_look_like_other_json_are_kept(spark):
+    # Table names made up for the test, each sent as a string and, where it is JSON, as such.
+    names = ["5", "-1.5", "true", "false", "{}", "[1]", '"q"', "t", " 5", ""]
+    got = env.decode_envelopes(feed_of(spark, [message(table=n) for n in names])).orderBy("msg_offset").collect()
+    assert [r.table_name for r in got] == names
+    sent = ['{"data":[{"type":1}],"es":1,"isDdl":false,"type":"I","table":%s}' % v for v in ("5", "-1.5", "true", "{}", "[1]", "1e999", "null")]
+    got = env.decode_envelopes(feed_of(spark, sent)).collect()
+    assert [(r.type, r.table_name) for r in got] == [("I", None)] * len(sent)
